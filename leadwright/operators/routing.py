@@ -13,6 +13,7 @@ of the full rows also removes landing replays.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -82,20 +83,28 @@ def assign_owners(routed: DataFrame, block_bits: int = BLOCK_BITS) -> DataFrame:
                  one-member pools first by row_id, then each shared pool in order of its
                  first row, by row_id inside a pool.
     Files never mix.
+
+    The rows go through one hash shuffle on (file, pool group, row-id block), which also
+    drops replays; the result is persisted because ranks, block counts and unmatched
+    rows all read it.
     """
-    matched = routed.where(F.col("pool").isNotNull()).withColumns(
+    keyed = routed.withColumns(
         {
-            "_shared": F.col("is_shared"),
-            "_grp": F.when(F.col("is_shared"), F.col("pool")).otherwise(F.lit("")),
+            "_shared": F.coalesce(F.col("is_shared"), F.lit(False)),
+            "_grp": F.when(F.col("is_shared"), F.col("pool")).when(F.col("pool").isNotNull(), F.lit("")),
             "_blk": F.shiftright(F.col("row_id"), block_bits),
         }
     )
-    # One shuffle of the matched rows: replays removed and blocks ranked in place.
-    blocks = matched.repartition(*_BLOCK).dropDuplicates(_BLOCK + ["row_id"])
-    local = blocks.withColumn(
+    blocks = (
+        keyed.repartition(*_BLOCK)
+        .dropDuplicates(_BLOCK + ["row_id"])
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    )
+    matched = blocks.where(F.col("pool").isNotNull())
+    local = matched.withColumn(
         "_local", F.row_number().over(Window.partitionBy(*_BLOCK).orderBy("row_id")) - 1
     )
-    stats = blocks.groupBy(*_BLOCK).agg(F.count("*").alias("_c"), F.min("row_id").alias("_bfirst"))
+    stats = matched.groupBy(*_BLOCK).agg(F.count("*").alias("_c"), F.min("row_id").alias("_bfirst"))
     in_group = Window.partitionBy(*_GROUP)
     offsets = stats.select(
         *_BLOCK,
@@ -105,11 +114,16 @@ def assign_owners(routed: DataFrame, block_bits: int = BLOCK_BITS) -> DataFrame:
         F.sum("_c").over(in_group).alias("_n"),
         F.min("_bfirst").over(in_group).alias("_first"),
     )
-    groups = stats.groupBy(*_GROUP).agg(F.sum("_c").alias("_gn"), F.min("_bfirst").alias("_gfirst"))
-    in_file = Window.partitionBy("source_file").orderBy("_shared", "_gfirst")
-    groups = groups.select(
-        *_GROUP,
-        F.coalesce(F.sum("_gn").over(in_file.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_goff"),
+    in_file = Window.partitionBy("source_file").orderBy("_shared", "_first")
+    groups = (
+        offsets.select(*_GROUP, "_n", "_first")
+        .dropDuplicates(_GROUP)
+        .select(
+            *_GROUP,
+            F.coalesce(F.sum("_n").over(in_file.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias(
+                "_goff"
+            ),
+        )
     )
     offsets = offsets.join(groups, _GROUP)
     ranked = local.join(offsets, _BLOCK).withColumn("_rank", F.col("_off") + F.col("_local"))
@@ -124,21 +138,17 @@ def assign_owners(routed: DataFrame, block_bits: int = BLOCK_BITS) -> DataFrame:
             "pool_rows": F.col("_n"),
             "seq": F.col("_goff") + F.col("_rank"),
         }
-    ).drop("_shared", "_grp", "_blk", "_local", "_off", "_n", "_first", "_goff", "_rank")
-    unmatched_out = (
-        routed.where(F.col("pool").isNull())
-        .dropDuplicates(["source_file", "row_id"])
-        .withColumns(
-            {
-                "owner": F.lit(None).cast("string"),
-                "part": F.lit("unmatched"),
-                "pool_rank": F.lit(None).cast("bigint"),
-                "pool_rows": F.lit(None).cast("bigint"),
-                "seq": F.lit(None).cast("bigint"),
-            }
-        )
+    ).drop("_local", "_off", "_n", "_first", "_goff", "_rank")
+    unmatched_out = blocks.where(F.col("pool").isNull()).withColumns(
+        {
+            "owner": F.lit(None).cast("string"),
+            "part": F.lit("unmatched"),
+            "pool_rank": F.lit(None).cast("bigint"),
+            "pool_rows": F.lit(None).cast("bigint"),
+            "seq": F.lit(None).cast("bigint"),
+        }
     )
-    return matched_out.unionByName(unmatched_out)
+    return matched_out.unionByName(unmatched_out).drop("_shared", "_grp", "_blk")
 
 
 def resolve_owner(rows: DataFrame, owners: DataFrame) -> DataFrame:

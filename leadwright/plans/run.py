@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from leadwright.operators.qualify import qualified_rows
 from leadwright.operators.routing import assign_owners, resolve_owner, route_territory
 from leadwright.schema import BATCH_SIZE, DEFAULT_REFERENCE
-from leadwright.sources.tables import Tables, conform_columns, only_valid_files, with_null_tokens
+from leadwright.sources.tables import Tables, landed_rows, with_null_tokens
 
 
 def latest_arrival(workbooks: DataFrame) -> dt.datetime | None:
@@ -49,12 +49,8 @@ class ImportRun:
     @cached_property
     def rows(self) -> DataFrame:
         """Landed permit rows after header defaults and null tokens (replays still present)."""
-        permits = self.tables.permits()
-        if self.valid_only:
-            permits = only_valid_files(permits, self.tables.workbooks())
-        if self.conform:
-            permits = conform_columns(permits, self.tables.workbooks())
-        return with_null_tokens(permits)
+        rows = landed_rows(self.tables.permits(), self.tables.workbooks(), self.valid_only, self.conform)
+        return with_null_tokens(rows)
 
     @cached_property
     def qualified(self) -> DataFrame:

@@ -29,7 +29,7 @@ class Tables:
         return self.spark.read.parquet(f"{self.root}/{name}.parquet")
 
     def permits(self) -> DataFrame:
-        return self.read("permits")
+        return spread_thin_scan(self.read("permits"))
 
     def workbooks(self) -> DataFrame:
         return self.read("workbooks")
@@ -47,6 +47,19 @@ class Tables:
         return self.read("lead_snapshot")
 
 
+def spread_thin_scan(df: DataFrame) -> DataFrame:
+    """Round-robin a scan that yields fewer input splits than the session has cores.
+
+    A landing folder of many files already scans in parallel and is returned as is;
+    a table stored as one small file (one row group) would otherwise run all per-row
+    cleaning in a single task.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
+
+
 def distinct_rows(df: DataFrame, keys: list[str] = KEY_COLUMNS) -> DataFrame:
     """One row per key. Rows equal in the key are landing replays of each other."""
     return df.dropDuplicates(keys)
@@ -72,6 +85,17 @@ def validate_input(workbooks: DataFrame) -> DataFrame:
     )
 
 
+def file_profile(workbooks: DataFrame) -> DataFrame:
+    """One small row per workbook: header validity and, per known column, whether its
+    header is present. Computed once per file so rows only look up booleans."""
+    v = validate_input(workbooks.select("source_file", "headers"))
+    presence = workbooks.select(
+        "source_file",
+        *[F.array_contains("headers", HEADER_OF[c]).alias(f"_has_{c}") for c in BUSINESS_COLUMNS],
+    )
+    return v.select("source_file", F.col("ok").alias("_ok")).join(presence, "source_file")
+
+
 def valid_files(workbooks: DataFrame) -> DataFrame:
     """The names of workbooks that carry every required header."""
     return validate_input(workbooks).where("ok").select("source_file")
@@ -82,6 +106,30 @@ def only_valid_files(rows: DataFrame, workbooks: DataFrame) -> DataFrame:
     return rows.join(checked_broadcast(valid_files(workbooks)), "source_file", "left_semi")
 
 
+def landed_rows(permits: DataFrame, workbooks: DataFrame, valid_only: bool, conform: bool) -> DataFrame:
+    """Permit rows joined once with their file's header profile.
+
+    valid_only keeps rows of files that passed validation; conform applies the defaults
+    of headers the file lacks ('Not Provided' for architect_mobile, null otherwise).
+    Rows of files absent from workbooks keep their values (and are not valid).
+    """
+    if not (valid_only or conform):
+        return permits
+    profile = checked_broadcast(file_profile(workbooks))
+    how = "inner" if valid_only else "left"
+    joined = permits.join(profile, "source_file", how)
+    if valid_only:
+        joined = joined.where("_ok")
+    cols = []
+    for c in BUSINESS_COLUMNS:
+        if conform:
+            keep = F.coalesce(F.col(f"_has_{c}"), F.lit(True))
+            cols.append(F.when(keep, F.col(c)).otherwise(F.lit(ABSENT_HEADER_DEFAULTS.get(c))).alias(c))
+        else:
+            cols.append(F.col(c))
+    return joined.select(*KEY_COLUMNS, *cols)
+
+
 def conform_columns(permits: DataFrame, workbooks: DataFrame) -> DataFrame:
     """Give every row the full column set, with defaults for headers its file lacks.
 
@@ -89,13 +137,4 @@ def conform_columns(permits: DataFrame, workbooks: DataFrame) -> DataFrame:
     ('Not Provided' for architect_mobile, null otherwise). Rows of files that are not
     in workbooks keep their values.
     """
-    headers = checked_broadcast(workbooks.select("source_file", F.col("headers").alias("_headers")))
-    joined = permits.join(headers, "source_file", "left")
-    present = {c: F.col("_headers").isNull() | F.array_contains("_headers", HEADER_OF[c]) for c in BUSINESS_COLUMNS}
-    return joined.select(
-        *KEY_COLUMNS,
-        *[
-            F.when(present[c], F.col(c)).otherwise(F.lit(ABSENT_HEADER_DEFAULTS.get(c))).alias(c)
-            for c in BUSINESS_COLUMNS
-        ],
-    )
+    return landed_rows(permits, workbooks, valid_only=False, conform=True)
