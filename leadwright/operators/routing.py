@@ -51,14 +51,14 @@ def routing_rules(territories: DataFrame) -> DataFrame:
     )
 
 
-def route_territory(rows: DataFrame, territories: DataFrame) -> DataFrame:
+def route_territory(rows: DataFrame, territories: DataFrame, area: str = "area_name") -> DataFrame:
     """Attach match_key and the winning pool (null when no rule key equals the area key).
 
     Any owner already in the row is ignored; a row never multiplies because rule keys
     are unique after first_rule_wins.
     """
     rules = checked_broadcast(routing_rules(territories))
-    return rows.withColumn("match_key", match_key("area_name")).join(rules, "match_key", "left")
+    return rows.withColumn("match_key", match_key(area)).join(rules, "match_key", "left")
 
 
 def _member_index(rank: F.Column, n: F.Column, k: F.Column) -> F.Column:

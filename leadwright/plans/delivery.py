@@ -129,12 +129,11 @@ def _file_counts(run: ImportRun) -> DataFrame:
     return rows.join(routed, "source_file", "left")
 
 
-def run_status(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Final status per workbook: 200 'success', or 400 with every reason that holds."""
-    t = Tables(spark, tables_dir)
+def run_status_of(t: Tables, responses: DataFrame) -> DataFrame:
+    """Final status per workbook from the run's answers; see run_status."""
     run = ImportRun(t, valid_only=False)
     counts = _file_counts(run).select("source_file", "matched")
-    tally = D.delivery_tally(t.responses()).select("source_file", "succeeded")
+    tally = D.delivery_tally(responses).select("source_file", "succeeded")
     v = validate_op(t.workbooks())
     j = v.join(counts, "source_file", "left").join(tally, "source_file", "left")
     reasons = F.array_compact(
@@ -153,6 +152,16 @@ def run_status(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def run_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Final status per workbook: 200 'success', or 400 with every reason that holds.
+
+    Reasons, in order: missing required headers; no matched row; no accepted permit
+    record. One accepted permit record is enough; lead outcomes never change the status.
+    """
+    t = Tables(spark, tables_dir)
+    return run_status_of(t, t.responses())
+
+
 def lead_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per workbook: rows landed, qualified, matched, records accepted and leads created."""
     t = Tables(spark, tables_dir)

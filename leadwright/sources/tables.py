@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,10 +24,17 @@ class Tables:
 
     spark: SparkSession
     root: str
+    frames: dict = field(default_factory=dict)
 
     def read(self, name: str) -> DataFrame:
+        if name in self.frames:
+            return self.frames[name]
         return self.spark.read.parquet(f"{self.root}/{name}.parquet")
 
+    def with_frames(self, **frames: DataFrame) -> "Tables":
+        """The same tables with some replaced by given DataFrames (a micro-batch, say)."""
+        return replace(self, frames={**self.frames, **frames})
+
     def permits(self) -> DataFrame:
         return spread_thin_scan(self.read("permits"))
 
@@ -70,10 +77,15 @@ def with_null_tokens(df: DataFrame, columns: list[str] = BUSINESS_COLUMNS) -> Da
     return df.withColumns({c: null_tokens(c) for c in columns if c in df.columns})
 
 
+def missing_headers(headers: str = "headers") -> F.Column:
+    """The required headers absent from a header row, in reporting order."""
+    required = F.array(*[F.lit(h) for h in REQUIRED_HEADERS])
+    return F.filter(required, lambda h: ~F.array_contains(F.col(headers), h))
+
+
 def validate_input(workbooks: DataFrame) -> DataFrame:
     """One row per workbook: ok, the missing required headers in order, and a message."""
-    required = F.array(*[F.lit(h) for h in REQUIRED_HEADERS])
-    missing = F.filter(required, lambda h: ~F.array_contains(F.col("headers"), h))
+    missing = missing_headers("headers")
     return workbooks.select(
         "source_file",
         (F.size(missing) == 0).alias("ok"),
