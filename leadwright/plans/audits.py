@@ -74,11 +74,15 @@ WITH r AS (SELECT rule_order, {sqltext.match_key('area')} AS area_key,
                        ELSE pool END AS pool_key,
                   list_transform(string_split(pool, '/'), lambda x: {sqltext.strip('x')}) AS members
            FROM territories),
-k AS (SELECT area_key, min(rule_order) AS first_rule, count(DISTINCT pool_key) AS pools FROM r GROUP BY 1)
+k AS (SELECT area_key, min(rule_order) AS first_rule, count(DISTINCT pool_key) AS pools FROM r GROUP BY 1),
+u AS (SELECT rule_order, list(member ORDER BY pos) AS unknown_members
+      FROM (SELECT rule_order, member, min(pos) AS pos
+            FROM (SELECT rule_order, unnest(members) AS member, unnest(range(len(members))) AS pos FROM r)
+            WHERE member NOT IN (SELECT owner FROM owners) GROUP BY ALL)
+      GROUP BY 1)
 SELECT r.rule_order, r.area_key, r.rule_order = k.first_rule AS wins, k.pools > 1 AS conflict,
-       list_distinct(list_filter(r.members, lambda m: NOT list_contains((SELECT list(owner) FROM owners), m)))
-         AS unknown_members
-FROM r JOIN k USING (area_key)
+       coalesce(u.unknown_members, []) AS unknown_members
+FROM r JOIN k USING (area_key) LEFT JOIN u USING (rule_order)
 """
 
 REPEAT_PERMITS_SQL = f"""

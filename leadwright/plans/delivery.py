@@ -364,3 +364,10 @@ SELECT w.source_file, coalesce(rw.rows, 0) AS rows, coalesce(b.qualified, 0) AS
 FROM workbooks w LEFT JOIN rw USING (source_file) LEFT JOIN b USING (source_file)
 LEFT JOIN t USING (source_file) LEFT JOIN l USING (source_file)
 """
+
+EXPORT_NAME_SQL = """
+SELECT w.source_file, k.outcome,
+       k.prefix || strftime((SELECT max(arrived_at) FROM workbooks), '%Y%m%d_%H%M%S') || '.xlsx' AS file_name
+FROM workbooks w CROSS JOIN (VALUES ('qualified', 'Matched_Records_'), ('rejected', 'Unmatched_Records_'),
+                                    ('unmatched', 'Unmatched_Areas_')) k(outcome, prefix)
+"""
