@@ -11,7 +11,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from conftest import data_dir, rows_of_spark
+from support import data_dir, rows_of_spark
 from leadwright.plans import delivery, reports, routing
 from leadwright.sources.tables import Tables, only_valid_files
 from leadwright.streaming import arrival, state
