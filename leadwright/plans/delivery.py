@@ -131,7 +131,7 @@ def _file_counts(run: ImportRun) -> DataFrame:
 
 def run_status_of(t: Tables, responses: DataFrame) -> DataFrame:
     """Final status per workbook from the run's answers; see run_status."""
-    run = ImportRun(t, valid_only=False)
+    run = ImportRun(t, valid_only=False, carry=())
     counts = _file_counts(run).select("source_file", "matched")
     tally = D.delivery_tally(responses).select("source_file", "succeeded")
     v = validate_op(t.workbooks())
@@ -165,7 +165,7 @@ def run_status(spark: SparkSession, tables_dir: str) -> DataFrame:
 def lead_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per workbook: rows landed, qualified, matched, records accepted and leads created."""
     t = Tables(spark, tables_dir)
-    run = ImportRun(t, valid_only=False)
+    run = ImportRun(t, valid_only=False, carry=())
     counts = _file_counts(run)
     tally = D.delivery_tally(t.responses()).select("source_file", "succeeded")
     leads_ok = D.lead_tally(t.responses()).select("source_file", "item_success")
@@ -242,7 +242,7 @@ def owner_mismatches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Created leads whose CRM owner now differs from the owner routing assigned."""
     t = Tables(spark, tables_dir)
     created = _created_leads(t.responses(), require_201=False)
-    assigned = ImportRun(t, valid_only=True).balanced.where(F.col("pool").isNotNull()).select(
+    assigned = ImportRun(t, valid_only=True, carry=()).balanced.where(F.col("pool").isNotNull()).select(
         "source_file", F.col("seq").alias("batch_no"), "row_id", F.col("owner").alias("assigned_owner")
     )
     snap = latest_versions(t.lead_snapshot(), with_versions=False).select(

@@ -13,8 +13,8 @@ from leadwright.schema import KEY_COLUMNS, QUALIFYING_KEYWORDS
 from leadwright.sources.tables import Tables, distinct_rows, with_null_tokens
 
 
-def _run(spark: SparkSession, tables_dir: str, valid_only: bool) -> ImportRun:
-    return ImportRun(Tables(spark, tables_dir), valid_only=valid_only)
+def _run(spark: SparkSession, tables_dir: str, valid_only: bool, *carry: str) -> ImportRun:
+    return ImportRun(Tables(spark, tables_dir), valid_only=valid_only, carry=carry)
 
 
 def qualification_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -45,7 +45,7 @@ def routing_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def unmatched_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per file with unmatched rows: their count and distinct raw areas (null excluded)."""
-    u = _run(spark, tables_dir, False).unmatched
+    u = _run(spark, tables_dir, False, "area_name").unmatched
     return u.groupBy("source_file").agg(
         F.count("*").alias("unmatched_rows"), F.count_distinct("area_name").alias("distinct_areas")
     )
@@ -66,7 +66,7 @@ def rank_owners(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def owner_workload(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Leads, dwelling units and square feet per owner over the matched rows of valid files."""
-    m = _run(spark, tables_dir, True).matched
+    m = _run(spark, tables_dir, True, "dwelling_info").matched
     u = F.coalesce(X.units("dwelling_info"), F.lit(0))
     return m.groupBy("owner").agg(
         F.first("owner_id", ignorenulls=True).alias("owner_id"),
@@ -121,14 +121,14 @@ def pool_fairness(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def monthly_owner_leads(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Leads per owner per permit month ('yyyy-MM', null for unreadable dates)."""
-    m = _run(spark, tables_dir, True).matched
+    m = _run(spark, tables_dir, True, "permit_date").matched
     month = F.date_format(X.iso_date(X.permit_date("permit_date")), "yyyy-MM")
     return m.groupBy("owner", month.alias("month")).agg(F.count("*").alias("leads"))
 
 
 def contact_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per file: delivered leads with a usable email, phone, architect, and all three."""
-    m = _run(spark, tables_dir, True).matched
+    m = _run(spark, tables_dir, True, "email", "mobile", "architect_name", "architect_address", "architect_email").matched
     email = X.valid_email("email") != ""
     phone = X.has_digit(X.clean_phone("mobile"))
     arch = X.architect_line("architect_name", "architect_address", "architect_email") != ""
@@ -147,7 +147,7 @@ def approx_distinct_applicants(spark: SparkSession, tables_dir: str) -> DataFram
     The first step is partial on the map side and spreads (owner, applicant) pairs over
     all tasks, so a busy owner never lands in one task with all its rows.
     """
-    m = _run(spark, tables_dir, True).matched
+    m = _run(spark, tables_dir, True, "applicant_name").matched
     ident = F.lower(F.regexp_replace(X.strip("applicant_name"), r"(?U)[\s\x{1c}-\x{1f}]+", " "))
     pairs = m.select("owner", ident.alias("_a")).where(F.col("_a").isNotNull() & (F.col("_a") != "")).distinct()
     owners = m.select("owner").distinct()
@@ -159,7 +159,7 @@ def approx_distinct_applicants(spark: SparkSession, tables_dir: str) -> DataFram
 
 def unit_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Median, 90th and 99th percentile of dwelling units per owner (rank error <= 0.01%)."""
-    m = _run(spark, tables_dir, True).matched.withColumn("_u", X.units("dwelling_info")).where(
+    m = _run(spark, tables_dir, True, "dwelling_info").matched.withColumn("_u", X.units("dwelling_info")).where(
         F.col("_u").isNotNull()
     )
     q = F.percentile_approx("_u", [0.5, 0.9, 0.99], 10000)
@@ -181,7 +181,7 @@ def area_heavy_hitters(spark: SparkSession, tables_dir: str, k: int = 20) -> Dat
 
 def area_coverage_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Area keys that unmatched qualified rows of valid files keep naming, with a sample."""
-    u = _run(spark, tables_dir, True).unmatched.where(F.col("match_key") != "")
+    u = _run(spark, tables_dir, True, "area_name").unmatched.where(F.col("match_key") != "")
     return u.groupBy(F.col("match_key").alias("area_key")).agg(
         F.count("*").alias("n_rows"),
         F.count_distinct("source_file").alias("n_files"),

@@ -22,8 +22,8 @@ from leadwright.schema import BATCH_SIZE
 from leadwright.sources.tables import Tables, distinct_rows, with_null_tokens
 
 
-def _all_files(spark: SparkSession, tables_dir: str) -> ImportRun:
-    return ImportRun(Tables(spark, tables_dir), valid_only=False)
+def _all_files(spark: SparkSession, tables_dir: str, *carry: str) -> ImportRun:
+    return ImportRun(Tables(spark, tables_dir), valid_only=False, carry=carry)
 
 
 def first_rule_wins(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -53,7 +53,7 @@ def route_territory(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def balance_pools(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each qualified row with its pool and balanced owner (null when unmatched)."""
-    return _all_files(spark, tables_dir).balanced.select(
+    return _all_files(spark, tables_dir, "area_name").balanced.select(
         "source_file", "row_id", "area_name", "match_key", "pool", "owner"
     )
 
@@ -85,14 +85,14 @@ def number_batches(spark: SparkSession, tables_dir: str, size: int = BATCH_SIZE)
 def split_applicant(spark: SparkSession, tables_dir: str) -> DataFrame:
     """First and last name of each matched row's applicant, the owner as fallback."""
     names = X.split_applicant("applicant_name", "owner")
-    return _all_files(spark, tables_dir).matched.select(
+    return _all_files(spark, tables_dir, "applicant_name").matched.select(
         "source_file", "row_id", names["first_name"].alias("first_name"), names["last_name"].alias("last_name")
     )
 
 
 def unmatched_areas(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct raw area values per file that found no rule (null is a value)."""
-    return _all_files(spark, tables_dir).unmatched.select("source_file", "area_name").distinct()
+    return _all_files(spark, tables_dir, "area_name").unmatched.select("source_file", "area_name").distinct()
 
 
 # Reference SQL (DuckDB) of the jobs above, over views named after the landed tables.

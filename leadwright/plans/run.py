@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from leadwright.operators.qualify import qualified_rows
 from leadwright.operators.routing import assign_owners, resolve_owner, route_territory
-from leadwright.schema import BATCH_SIZE, DEFAULT_REFERENCE
+from leadwright.schema import BATCH_SIZE, BUSINESS_COLUMNS, DEFAULT_REFERENCE, KEY_COLUMNS
 from leadwright.sources.tables import Tables, landed_rows, with_null_tokens
 
 
@@ -29,6 +29,9 @@ class ImportRun:
 
     valid_only keeps only rows of files whose workbook has every required header.
     conform applies the header defaults of conform_columns (needed by the lead layout).
+    carry names the business columns later steps read; only those (with the key) go
+    through the balancing shuffle, because its persisted result is not column-pruned.
+    None carries every column.
     """
 
     tables: Tables
@@ -37,6 +40,7 @@ class ImportRun:
     run_ts: dt.datetime | None = None
     reference: str = DEFAULT_REFERENCE
     size: int = BATCH_SIZE
+    carry: tuple[str, ...] | None = None
     _cache: dict = field(default_factory=dict, repr=False)
 
     @cached_property
@@ -59,7 +63,11 @@ class ImportRun:
     @cached_property
     def balanced(self) -> DataFrame:
         """One row per distinct qualified row with pool, owner, part, pool_rank and seq."""
-        return assign_owners(route_territory(self.qualified, self.tables.territories()))
+        rows = self.qualified
+        if self.carry is not None:
+            wanted = set(self.carry) | {"area_name"}
+            rows = rows.select(*KEY_COLUMNS, *[c for c in BUSINESS_COLUMNS if c in wanted])
+        return assign_owners(route_territory(rows, self.tables.territories()))
 
     @cached_property
     def matched(self) -> DataFrame:
