@@ -189,23 +189,6 @@ AS_TEXT_SQL = _over_rows(*[f"{sqltext.as_text(c)} AS {c}" for c in ("permit_no",
 ARCHITECT_LINE_SQL = _over_rows(
     sqltext.strip("concat_ws(' ', architect_name, architect_address, architect_email)") + " AS line"
 )
-PERMIT_DATE_SQL = _over_rows(
-    f"""CASE WHEN {sqltext.clean_value('permit_date')} = '' THEN NULL
-        ELSE coalesce(CASE WHEN length(permit_date) = 10 AND regexp_full_match(permit_date, '[0-9]{{1,2}}-[0-9]{{1,2}}-[0-9]{{4}}')
-                           THEN strftime(try_strptime(permit_date, '%d-%m-%Y'), '%Y-%m-%d') END,
-                      {sqltext.clean_value('permit_date')}) END AS permit_date"""
-)
-APPLICATION_DATE_SQL = _over_rows(
-    f"""CASE WHEN {sqltext.clean_value('application_date')} = '' THEN NULL
-        ELSE coalesce(CASE WHEN regexp_full_match(application_date, '[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{4}}')
-                           THEN strftime(try_strptime(application_date, '%d/%m/%Y'), '%Y-%m-%d') END,
-                      {sqltext.clean_value('application_date')}) END AS application_date"""
-)
-ISO_TIMESTAMP_SQL = _over_rows(
-    """coalesce(
-         CASE WHEN regexp_full_match(creation_time, '[0-9]{4}-[0-9]{1,2}-[0-9]{1,2} [0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2}')
-              THEN strftime(try_strptime(creation_time, '%Y-%m-%d %H:%M:%S'), '%Y-%m-%dT%H:%M:%S') || '+05:30' END,
-         CASE WHEN regexp_full_match(creation_time, '[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}')
-              THEN strftime(try_strptime(creation_time, '%Y-%m-%d'), '%Y-%m-%d') END,
-         creation_time, '') AS creation_time"""
-)
+PERMIT_DATE_SQL = _over_rows(f"{sqltext.permit_date('permit_date')} AS permit_date")
+APPLICATION_DATE_SQL = _over_rows(f"{sqltext.application_date('application_date')} AS application_date")
+ISO_TIMESTAMP_SQL = _over_rows(f"{sqltext.iso_timestamp('creation_time')} AS creation_time")

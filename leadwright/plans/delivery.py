@@ -371,3 +371,79 @@ SELECT w.source_file, k.outcome,
 FROM workbooks w CROSS JOIN (VALUES ('qualified', 'Matched_Records_'), ('rejected', 'Unmatched_Records_'),
                                     ('unmatched', 'Unmatched_Areas_')) k(outcome, prefix)
 """
+
+_MATCHED = f"""
+SELECT b.*, o.owner_id, w.headers
+FROM ({sqltext.balanced(valid_only=True)}) b
+LEFT JOIN owners o ON {sqltext.strip('b.owner')} = o.owner
+JOIN workbooks w USING (source_file)
+WHERE b.pool IS NOT NULL
+"""
+_UNITS = sqltext.units("dwelling_info")
+
+PERMIT_RECORDS_SQL = f"""
+SELECT source_file, row_id,
+  coalesce(owner_id, {sqltext.strip('owner')}, '') AS Lead_Owner,
+  CASE WHEN contains(email, '@') AND contains(email, '.') THEN {sqltext.strip('email')} ELSE '' END AS Email,
+  coalesce(regexp_replace(mobile, '[^0-9+]', '', 'g'), '') AS Mobile_Number,
+  {sqltext.as_text('permit_date')} AS Date_of_Permit,
+  {sqltext.as_text('applicant_name')} AS Lead_Name,
+  {sqltext.as_text('nature')} AS Nature_of_Developments,
+  {sqltext.first_number('dwelling_info')} AS Dwelling_Unit_Info,
+  {sqltext.as_text('reference')} AS Reference,
+  {sqltext.as_text('company_name')} AS Company_Name,
+  {sqltext.as_text('architect_name')} AS Architect,
+  {sqltext.as_text('permit_no')} AS Plan_Permission,
+  {sqltext.as_text('applicant_address')} AS Applicant_Address,
+  {sqltext.as_text('future_projects')} AS Future_Project,
+  {sqltext.iso_timestamp('creation_time')} AS Creation_Time,
+  {sqltext.as_text('brand')} AS Which_Brand_Looking_for,
+  {sqltext.first_number('square_feet')} AS How_Much_Square_Feet,
+  {sqltext.as_text('area_name')} AS Area_Name,
+  {sqltext.as_text('site_address')} AS Site_Address,
+  coalesce(CAST(TRY_CAST({_UNITS}::HUGEINT * 2 AS BIGINT) AS VARCHAR), '') AS No_of_bathrooms,
+  CASE WHEN {sqltext.strip('applicant_name')} <> '' THEN {sqltext.strip('applicant_name')}
+       WHEN {sqltext.strip('company_name')} <> '' THEN {sqltext.strip('company_name')}
+       ELSE 'Record_' || strftime((SELECT max(arrived_at) FROM workbooks), '%Y%m%d%H%M%S') END AS Name,
+  'Digital Leads' AS Lead_Source
+FROM ({_MATCHED})
+"""
+
+
+def _nonblank(x: str) -> str:
+    return f"CASE WHEN {sqltext.blank(x)} THEN NULL ELSE {x} END"
+
+
+def _cv(x: str) -> str:
+    return f"nullif({sqltext.clean_value(x)}, '')"
+
+
+_FIRST, _LAST = sqltext.applicant_names("applicant_name", "owner")
+
+LEADS_SQL = f"""
+SELECT source_file, row_id,
+  {_cv('permit_no')} AS Planning_Permission_No,
+  {_cv('email')} AS Email,
+  {_cv('mobile')} AS Phone,
+  {_nonblank('applicant_name')} AS Company,
+  {_FIRST} AS First_Name,
+  {_LAST} AS Last_Name,
+  {_cv('nature')} AS Nature_of_Development,
+  {_cv('area_name')} AS Area_Name,
+  {_cv('site_address')} AS Site_Address,
+  'Digital Lead' AS Reference,
+  nullif({sqltext.strip("concat_ws(' ', architect_name, architect_address, architect_email)")}, '') AS Architect_Name,
+  CASE WHEN NOT list_contains(headers, 'Architect Mobile') THEN 'Not Provided' ELSE {_nonblank('architect_mobile')} END
+    AS Architect_Phone,
+  'Digital Leads' AS Lead_Source,
+  CAST(TRY_CAST({_UNITS}::HUGEINT * 1000 AS BIGINT) AS VARCHAR) AS How_Much_Square_Feet,
+  {_cv('applicant_address')} AS Billing_Area,
+  owner_id AS Owner,
+  {_UNITS} AS No_of_Units,
+  TRY_CAST({_UNITS}::HUGEINT * 2 AS BIGINT) AS No_of_Bathrooms,
+  {_cv('brand')} AS Which_Brand_Looking_for,
+  '-None-' AS Future_Projects,
+  {sqltext.permit_date('permit_date')} AS Date_of_Permit,
+  {sqltext.application_date('application_date')} AS Date_of_Application
+FROM ({_MATCHED})
+"""

@@ -77,6 +77,64 @@ def first_number(x: str) -> str:
     return f"(CASE WHEN {x} IS NULL THEN '' WHEN {run} = '' THEN '0' ELSE {run} END)"
 
 
+def permit_date(x: str) -> str:
+    return f"""(CASE WHEN {clean_value(x)} = '' THEN NULL
+        ELSE coalesce(CASE WHEN length({x}) = 10 AND regexp_full_match({x}, '[0-9]{{1,2}}-[0-9]{{1,2}}-[0-9]{{4}}')
+                           THEN strftime(try_strptime({x}, '%d-%m-%Y'), '%Y-%m-%d') END,
+                      {clean_value(x)}) END)"""
+
+
+def application_date(x: str) -> str:
+    return f"""(CASE WHEN {clean_value(x)} = '' THEN NULL
+        ELSE coalesce(CASE WHEN regexp_full_match({x}, '[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{4}}')
+                           THEN strftime(try_strptime({x}, '%d/%m/%Y'), '%Y-%m-%d') END,
+                      {clean_value(x)}) END)"""
+
+
+def iso_timestamp(x: str) -> str:
+    return f"""coalesce(
+         CASE WHEN regexp_full_match({x}, '[0-9]{{4}}-[0-9]{{1,2}}-[0-9]{{1,2}} [0-9]{{1,2}}:[0-9]{{1,2}}:[0-9]{{1,2}}')
+              THEN strftime(try_strptime({x}, '%Y-%m-%d %H:%M:%S'), '%Y-%m-%dT%H:%M:%S') || '+05:30' END,
+         CASE WHEN regexp_full_match({x}, '[0-9]{{4}}-[0-9]{{1,2}}-[0-9]{{1,2}}')
+              THEN strftime(try_strptime({x}, '%Y-%m-%d'), '%Y-%m-%d') END,
+         {x}, '')"""
+
+
+def words(x: str) -> str:
+    """The trimmed text split on whitespace runs."""
+    return f"string_split_regex({strip(x)}, '{WS}+')"
+
+
+def owner_names(o: str) -> tuple[str, str]:
+    """(first, last) of an owner name, ('Digital', 'Lead') when missing."""
+    so, wo = strip(o), words(o)
+    first = (
+        f"(CASE WHEN {blank(o)} THEN 'Digital' WHEN len({wo}) = 1 THEN {so} "
+        f"ELSE substr({wo}[1], 1, 40) END)"
+    )
+    last = (
+        f"(CASE WHEN {blank(o)} THEN 'Lead' WHEN len({wo}) = 1 THEN 'Digital Lead' "
+        f"ELSE array_to_string({wo}[2:], ' ') END)"
+    )
+    return first, last
+
+
+def applicant_names(a: str, o: str) -> tuple[str, str]:
+    """(first, last) of an applicant, falling back to the owner's names."""
+    sa, wa = strip(a), words(a)
+    of, ol = owner_names(o)
+    use_owner = f"({blank(a)} OR (length({sa}) > 40 AND {company(sa)}))"
+    first = (
+        f"(CASE WHEN {use_owner} THEN {of} WHEN length({sa}) > 40 THEN substr({sa}, 1, 40) "
+        f"WHEN len({wa}) = 1 THEN {sa} ELSE {wa}[1] END)"
+    )
+    last = (
+        f"(CASE WHEN {use_owner} THEN {ol} WHEN length({sa}) > 40 OR len({wa}) = 1 THEN 'Digital Lead' "
+        f"ELSE array_to_string({wa}[2:], ' ') END)"
+    )
+    return first, last
+
+
 VALID_FILES = (
     "SELECT source_file FROM workbooks WHERE "
     + " AND ".join(f"list_contains(headers, {q(h)})" for h in REQUIRED_HEADERS)
