@@ -29,16 +29,20 @@ def architect_line(name: Column | str, address: Column | str, email: Column | st
     return strip(F.concat_ws(" ", _col(name), _col(address), _col(email)))
 
 
-def display_name(applicant: Column | str, company: Column | str, run_ts: Column) -> Column:
-    """Trimmed applicant, else trimmed company, else 'Record_' and the run time."""
-    a, c = strip(applicant), strip(company)
+def display_name_trimmed(applicant: Column, company: Column, run_ts: Column) -> Column:
+    """display_name for applicant and company text that is already trimmed."""
     return (
-        F.when(a != "", a)
-        .when(c != "", c)
+        F.when(applicant != "", applicant)
+        .when(company != "", company)
         .otherwise(F.concat(F.lit("Record_"), F.date_format(run_ts, "yyyyMMddHHmmss")))
     )
 
 
+def display_name(applicant: Column | str, company: Column | str, run_ts: Column) -> Column:
+    """Trimmed applicant, else trimmed company, else 'Record_' and the run time."""
+    return display_name_trimmed(strip(applicant), strip(company), run_ts)
+
+
 def is_company(c: Column | str) -> Column:
     """True when the upper-cased name contains a company marker as a substring."""
     return contains_any(F.upper(_col(c)), COMPANY_MARKERS)
@@ -48,15 +52,9 @@ def _rest(words: Column) -> Column:
     return F.array_join(F.slice(words, 2, F.greatest(F.size(words) - 1, F.lit(1))), " ")
 
 
-def split_owner(c: Column | str) -> Column:
-    """First and last name of an owner, with ('Digital', 'Lead') when missing.
-
-    One word gives (word, 'Digital Lead'); more give (first word cut to 40 characters,
-    the other words joined by single spaces).
-    """
-    s = strip(c)
-    words = split_words(s)
-    missing = is_blank(c)
+def owner_names_trimmed(s: Column, words: Column) -> Column:
+    """split_owner for a name already trimmed (s) and split on whitespace (words)."""
+    missing = F.coalesce(s == "", F.lit(True))
     one = F.size(words) == 1
     first = (
         F.when(missing, F.lit(FALLBACK_OWNER_NAME[0]))
@@ -71,18 +69,20 @@ def split_owner(c: Column | str) -> Column:
     return F.struct(first.alias("first_name"), last.alias("last_name"))
 
 
-def split_applicant(applicant: Column | str, owner: Column | str) -> Column:
-    """First and last name of an applicant, falling back to the owner.
+def split_owner(c: Column | str) -> Column:
+    """First and last name of an owner, with ('Digital', 'Lead') when missing.
 
-    A missing applicant, or a company name over 40 characters, takes split_owner of the
-    owner. Other names over 40 characters give (first 40 characters, 'Digital Lead').
-    One word gives (word, 'Digital Lead'); more give (first word, the rest).
+    One word gives (word, 'Digital Lead'); more give (first word cut to 40 characters,
+    the other words joined by single spaces).
     """
-    s = strip(applicant)
-    words = split_words(s)
-    fallback = split_owner(owner)
-    use_owner = is_blank(applicant) | ((F.length(s) > MAX_FIRST_NAME) & is_company(s))
+    s = strip(c)
+    return owner_names_trimmed(s, split_words(s))
+
+
+def applicant_names_trimmed(s: Column, words: Column, fallback: Column) -> Column:
+    """split_applicant for a trimmed applicant (s), its words, and the owner's names."""
     long_name = F.length(s) > MAX_FIRST_NAME
+    use_owner = F.coalesce(s == "", F.lit(True)) | (long_name & is_company(s))
     one = F.size(words) == 1
     first = (
         F.when(use_owner, fallback["first_name"])
@@ -96,3 +96,14 @@ def split_applicant(applicant: Column | str, owner: Column | str) -> Column:
         .otherwise(_rest(words))
     )
     return F.struct(first.alias("first_name"), last.alias("last_name"))
+
+
+def split_applicant(applicant: Column | str, owner: Column | str) -> Column:
+    """First and last name of an applicant, falling back to the owner.
+
+    A missing applicant, or a company name over 40 characters, takes split_owner of the
+    owner. Other names over 40 characters give (first 40 characters, 'Digital Lead').
+    One word gives (word, 'Digital Lead'); more give (first word, the rest).
+    """
+    s = strip(applicant)
+    return applicant_names_trimmed(s, split_words(s), split_owner(owner))

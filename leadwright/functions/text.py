@@ -14,7 +14,6 @@ from leadwright.schema import EMPTY_WORDS, NULL_TOKENS
 # Unicode whitespace as Python's str.isspace() sees it: Java's Unicode \s plus the
 # four information separators U+001C..U+001F.
 WS = r"[\s\x{1c}-\x{1f}]"
-_EDGE_WS = rf"(?U)^{WS}+|{WS}+$"
 _WS_RUN = rf"(?U){WS}+"
 _NOT_KEY_CHAR = r"(?U)[^\p{L}\p{N}_\s\x{1c}-\x{1f}]"
 
@@ -23,9 +22,19 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# The 29 characters str.isspace() accepts: tab, line feed, vertical tab, form feed,
+# carriage return, the separators U+001C-U+001F, space, U+0085, no-break space, U+1680,
+# U+2000-U+200A, U+2028, U+2029, U+202F, U+205F and U+3000.
+WHITESPACE = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
+
+
 def strip(c: Column | str) -> Column:
     """Remove leading and trailing Unicode whitespace (Spark's trim removes only spaces)."""
-    return F.regexp_replace(_col(c), _EDGE_WS, "")
+    return F.btrim(_col(c), F.lit(WHITESPACE))
 
 
 def split_words(c: Column | str) -> Column:

@@ -6,15 +6,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadwright.functions.contacts import (
+    applicant_names_trimmed,
     architect_line,
     clean_phone,
-    display_name,
-    split_applicant,
+    display_name_trimmed,
+    owner_names_trimmed,
     valid_email,
 )
 from leadwright.functions.dates import application_date, iso_timestamp, permit_date
 from leadwright.functions.numbers import bathrooms, first_number, square_feet, units
-from leadwright.functions.text import as_text, blank_to_null, clean_value, strip
+from leadwright.functions.text import as_text, blank_to_null, clean_value, split_words, strip
 from leadwright.schema import DEFAULT_REFERENCE, FUTURE_PROJECTS_VALUE, LEAD_SOURCE
 
 PERMIT_RECORD_FIELDS = [
@@ -33,22 +34,46 @@ LEAD_FIELDS = [
 ]
 
 
+LAYOUT_PARTS = ["_units", "_sa", "_so", "_sc", "_wa", "_wo", "_on", "_names"]
+
+
+def with_layout_parts(rows: DataFrame) -> DataFrame:
+    """Add the parts both layouts reuse, each computed once per row.
+
+    Units, trimmed applicant, owner and company, their words and the split names are
+    staged as columns; the optimizer keeps a staged regex from being repeated in every
+    field that reads it.
+    """
+    staged = rows.withColumns(
+        {
+            "_units": units("dwelling_info"),
+            "_sa": strip("applicant_name"),
+            "_so": strip("owner"),
+            "_sc": strip("company_name"),
+        }
+    )
+    staged = staged.withColumns({"_wa": split_words("_sa"), "_wo": split_words("_so")})
+    staged = staged.withColumn("_on", owner_names_trimmed(F.col("_so"), F.col("_wo")))
+    return staged.withColumn("_names", applicant_names_trimmed(F.col("_sa"), F.col("_wa"), F.col("_on")))
+
+
 def permit_record_columns(run_ts: Column) -> list[Column]:
     """The 21 permit-record fields; every field is text and missing values are ''.
 
-    Expects the permit columns after null_tokens plus owner and owner_id.
+    Expects with_layout_parts over the permit columns after null_tokens plus owner and
+    owner_id.
     """
-    n_units = units("dwelling_info")
+    n_units = F.col("_units")
     return [
-        F.coalesce(F.col("owner_id"), strip("owner"), F.lit("")).alias("Lead_Owner"),
+        F.coalesce(F.col("owner_id"), F.col("_so"), F.lit("")).alias("Lead_Owner"),
         F.coalesce(valid_email("email"), F.lit("")).alias("Email"),
         clean_phone("mobile").alias("Mobile_Number"),
         as_text("permit_date").alias("Date_of_Permit"),
-        as_text("applicant_name").alias("Lead_Name"),
+        F.coalesce(F.col("_sa"), F.lit("")).alias("Lead_Name"),
         as_text("nature").alias("Nature_of_Developments"),
         first_number("dwelling_info").alias("Dwelling_Unit_Info"),
         as_text("reference").alias("Reference"),
-        as_text("company_name").alias("Company_Name"),
+        F.coalesce(F.col("_sc"), F.lit("")).alias("Company_Name"),
         as_text("architect_name").alias("Architect"),
         as_text("permit_no").alias("Plan_Permission"),
         as_text("applicant_address").alias("Applicant_Address"),
@@ -59,24 +84,24 @@ def permit_record_columns(run_ts: Column) -> list[Column]:
         as_text("area_name").alias("Area_Name"),
         as_text("site_address").alias("Site_Address"),
         F.coalesce(bathrooms(n_units).cast("string"), F.lit("")).alias("No_of_bathrooms"),
-        display_name("applicant_name", "company_name", run_ts).alias("Name"),
+        display_name_trimmed(F.col("_sa"), F.col("_sc"), run_ts).alias("Name"),
         F.lit(LEAD_SOURCE).alias("Lead_Source"),
     ]
 
 
 def permit_records(rows: DataFrame, run_ts: Column) -> DataFrame:
     """Shape routed rows into the permit-record layout, keyed by source_file and row_id."""
-    return rows.select("source_file", "row_id", *permit_record_columns(run_ts))
+    return with_layout_parts(rows).select("source_file", "row_id", *permit_record_columns(run_ts))
 
 
 def lead_columns(reference: str = DEFAULT_REFERENCE) -> list[Column]:
     """The 22 lead fields with empty text as null, so serialisation omits them.
 
-    Expects the permit columns after conform_columns and null_tokens plus owner and
-    owner_id. Numeric fields are BIGINT and 0 is kept.
+    Expects with_layout_parts over the permit columns after conform_columns and
+    null_tokens plus owner and owner_id. Numeric fields are BIGINT and 0 is kept.
     """
-    n_units = units("dwelling_info")
-    names = split_applicant("applicant_name", "owner")
+    n_units = F.col("_units")
+    names = F.col("_names")
     text = {
         "Planning_Permission_No": clean_value("permit_no"),
         "Email": clean_value("email"),
@@ -111,7 +136,7 @@ def lead_columns(reference: str = DEFAULT_REFERENCE) -> list[Column]:
 
 def leads(rows: DataFrame, reference: str = DEFAULT_REFERENCE) -> DataFrame:
     """Shape routed rows into the lead layout, keyed by source_file and row_id."""
-    return rows.select("source_file", "row_id", *lead_columns(reference))
+    return with_layout_parts(rows).select("source_file", "row_id", *lead_columns(reference))
 
 
 def picklist_defaults(rows: DataFrame, reference: str = DEFAULT_REFERENCE) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from leadwright.functions.text import strip
 from leadwright.operators import delivery as D
-from leadwright.operators.layouts import lead_columns, permit_record_columns
+from leadwright.operators.layouts import lead_columns, permit_record_columns, with_layout_parts
 from leadwright.operators.routing import number_batches
 from leadwright.operators.snapshots import latest_versions
 from leadwright.plans import sqltext
@@ -42,24 +42,24 @@ def delivered_run(spark: SparkSession, tables_dir: str, run_ts=None, reference:
 def permit_records(spark: SparkSession, tables_dir: str, run_ts=None) -> DataFrame:
     """The 21-field permit record of every matched row of a valid file."""
     run = delivered_run(spark, tables_dir, run_ts)
-    return run.matched.select("source_file", "row_id", *permit_record_columns(run.run_ts_col))
+    return with_layout_parts(run.matched).select("source_file", "row_id", *permit_record_columns(run.run_ts_col))
 
 
 def leads(spark: SparkSession, tables_dir: str, reference: str = DEFAULT_REFERENCE) -> DataFrame:
     """The 22-field lead of every matched row of a valid file, empty fields as null."""
     run = delivered_run(spark, tables_dir, reference=reference)
-    return run.matched.select("source_file", "row_id", *lead_columns(reference))
+    return with_layout_parts(run.matched).select("source_file", "row_id", *lead_columns(reference))
 
 
 def permit_outbox_of(run: ImportRun) -> DataFrame:
-    rows = number_batches(run.matched, run.size).select(
+    rows = number_batches(with_layout_parts(run.matched), run.size).select(
         "source_file", "row_id", "seq", "batch_no", *permit_record_columns(run.run_ts_col)
     )
     return D.permit_outbox(rows)
 
 
 def lead_outbox_of(run: ImportRun) -> DataFrame:
-    rows = run.matched.select("source_file", "row_id", "seq", *lead_columns(run.reference))
+    rows = with_layout_parts(run.matched).select("source_file", "row_id", "seq", *lead_columns(run.reference))
     return D.lead_outbox(rows)
 
 
