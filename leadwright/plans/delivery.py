@@ -447,3 +447,44 @@ SELECT source_file, row_id,
   {sqltext.application_date('application_date')} AS Date_of_Application
 FROM ({_MATCHED})
 """
+
+
+def delivery_latency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per workbook with answers: hours from arrival to its first send, its first accepted
+    permit record (HTTP 201) and its last send, and how many bodies were sent."""
+    t = Tables(spark, tables_dir)
+    d = D.distinct_responses(t.responses())
+    accepted = (F.col("target") == "permit_records") & F.coalesce(F.col("http_status") == 201, F.lit(False))
+    per_file = d.groupBy("source_file").agg(
+        F.min("sent_at").alias("first_sent_at"),
+        F.min(F.when(accepted, F.col("sent_at"))).alias("first_accepted_at"),
+        F.max("sent_at").alias("last_sent_at"),
+        F.count("*").alias("sends"),
+    )
+
+    def hours(c: str) -> F.Column:
+        return F.round((F.unix_micros(c) - F.unix_micros("arrived_at")) / F.lit(3_600_000_000.0), 3)
+
+    return t.workbooks().select("source_file", "arrived_at").join(per_file, "source_file").select(
+        "source_file",
+        "arrived_at",
+        hours("first_sent_at").alias("hours_to_first_send"),
+        hours("first_accepted_at").alias("hours_to_first_accept"),
+        hours("last_sent_at").alias("hours_to_last_send"),
+        "sends",
+    )
+
+
+DELIVERY_LATENCY_SQL = """
+WITH d AS (SELECT DISTINCT * FROM responses),
+f AS (SELECT source_file, min(sent_at) AS first_sent_at,
+             min(sent_at) FILTER (WHERE target = 'permit_records' AND http_status = 201) AS first_accepted_at,
+             max(sent_at) AS last_sent_at, count(*) AS sends
+      FROM d GROUP BY 1)
+SELECT w.source_file, w.arrived_at,
+       round((epoch_us(f.first_sent_at) - epoch_us(w.arrived_at)) / 3600000000.0, 3) AS hours_to_first_send,
+       round((epoch_us(f.first_accepted_at) - epoch_us(w.arrived_at)) / 3600000000.0, 3) AS hours_to_first_accept,
+       round((epoch_us(f.last_sent_at) - epoch_us(w.arrived_at)) / 3600000000.0, 3) AS hours_to_last_send,
+       f.sends
+FROM workbooks w JOIN f USING (source_file)
+"""
