@@ -488,3 +488,40 @@ SELECT w.source_file, w.arrived_at,
        f.sends
 FROM workbooks w JOIN f USING (source_file)
 """
+
+
+def owner_backlog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per balanced owner: leads of valid files still waiting for an accepted answer.
+
+    A lead waits when its body (file, delivery position) has no answer with HTTP 201,
+    whether it was never sent or every attempt failed. oldest_arrival is the earliest
+    arrival among the waiting leads' workbooks.
+    """
+    t = Tables(spark, tables_dir)
+    leads = ImportRun(t, valid_only=True, carry=()).balanced.where(F.col("pool").isNotNull()).select(
+        "source_file", F.col("seq").alias("batch_no"), "owner"
+    )
+    accepted = (
+        D.distinct_responses(t.responses())
+        .where((F.col("target") == LEAD_TARGET) & F.coalesce(F.col("http_status") == 201, F.lit(False)))
+        .select("source_file", "batch_no")
+        .distinct()
+    )
+    waiting = leads.join(accepted, ["source_file", "batch_no"], "left_anti").join(
+        t.workbooks().select("source_file", "arrived_at"), "source_file"
+    )
+    return waiting.groupBy("owner").agg(
+        F.count("*").alias("waiting_leads"),
+        F.count_distinct("source_file").alias("files"),
+        F.min("arrived_at").alias("oldest_arrival"),
+    )
+
+
+OWNER_BACKLOG_SQL = f"""
+WITH b AS (SELECT source_file, seq AS batch_no, owner FROM ({_BAL_VALID}) WHERE pool IS NOT NULL),
+a AS (SELECT DISTINCT source_file, batch_no FROM responses WHERE target = 'leads' AND http_status = 201)
+SELECT b.owner, count(*) AS waiting_leads, count(DISTINCT b.source_file) AS files, min(w.arrived_at) AS oldest_arrival
+FROM b LEFT JOIN a USING (source_file, batch_no) JOIN workbooks w USING (source_file)
+WHERE a.batch_no IS NULL
+GROUP BY b.owner
+"""
