@@ -118,3 +118,39 @@ def test_pause_between_permit_bodies_of_a_file(spark):
     times = sorted(r["sent_at"].timestamp() for r in sent)
     assert len(times) == 4 and all(b - a >= 0.29 for a, b in zip(times, times[1:]))
     assert all(r["http_status"] == 201 for r in sent)
+
+
+def test_date_cells_read_as_text():
+    """A workbook built here with date-styled numeric cells, as spreadsheet programs save them."""
+    import io
+    import zipfile
+
+    main = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
+    rel = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
+    pkg = "http://schemas.openxmlformats.org/package/2006/relationships"
+    parts = {
+        "xl/workbook.xml": f'<workbook xmlns="{main}" xmlns:r="{rel}"><sheets>'
+        f'<sheet name="S" sheetId="1" r:id="rId1"/></sheets></workbook>',
+        "xl/_rels/workbook.xml.rels": f'<Relationships xmlns="{pkg}"><Relationship Id="rId1" '
+        f'Type="{rel}/worksheet" Target="worksheets/sheet1.xml"/></Relationships>',
+        "xl/styles.xml": f'<styleSheet xmlns="{main}"><numFmts count="1">'
+        f'<numFmt numFmtId="164" formatCode="dd\\-mm\\-yyyy"/></numFmts><cellXfs count="4">'
+        f'<xf numFmtId="0"/><xf numFmtId="14"/><xf numFmtId="164"/><xf numFmtId="22"/></cellXfs></styleSheet>',
+        "xl/worksheets/sheet1.xml": f'<worksheet xmlns="{main}"><sheetData>'
+        '<row r="1"><c r="A1" t="inlineStr"><is><t>Date of permit</t></is></c></row>'
+        '<row r="2"><c r="A2" s="1"><v>45296</v></c><c r="B2"><v>5550102030</v></c></row>'
+        '<row r="3"><c r="A3" s="2"><v>45296</v></c><c r="B3" s="0"><v>12.0</v></c></row>'
+        '<row r="4"><c r="A4" s="3"><v>45296.5208333333</v></c></row>'
+        "</sheetData></worksheet>",
+    }
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w") as z:
+        for name, text in parts.items():
+            z.writestr(name, text)
+    rows = list(xlsx.read_rows(buf.getvalue()))
+    assert rows == [
+        ["Date of permit"],
+        ["2024-01-05 00:00:00", "5550102030"],
+        ["2024-01-05 00:00:00", "12"],
+        ["2024-01-05 12:30:00"],
+    ]
