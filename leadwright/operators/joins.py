@@ -9,12 +9,16 @@ from pyspark.sql import functions as F
 BROADCAST_MAX_ROWS = 100_000
 
 
-def checked_broadcast(small: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark a lookup table for broadcast only when it really has at most max_rows rows.
+def checked_broadcast(
+    small: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, bound: DataFrame | None = None
+) -> DataFrame:
+    """Mark a lookup table for broadcast only when it has at most max_rows rows.
 
-    The count runs on the (small) lookup table itself. Beyond the bound the table is
-    returned unmarked and Spark plans a shuffle join, where adaptive execution still
-    splits skewed partitions.
+    The rows are counted on `bound` when given: a table the lookup is derived from
+    without adding rows (its source before grouping, filtering or projecting), whose
+    count is then a proven upper bound and, for a stored table, read from file metadata.
+    Beyond the limit the table is returned unmarked and Spark plans a shuffle join,
+    where adaptive execution still splits skewed partitions.
     """
-    n = small.limit(max_rows + 1).count()
+    n = (bound if bound is not None else small).limit(max_rows + 1).count()
     return F.broadcast(small) if n <= max_rows else small

@@ -57,7 +57,7 @@ def route_territory(rows: DataFrame, territories: DataFrame, area: str = "area_n
     Any owner already in the row is ignored; a row never multiplies because rule keys
     are unique after first_rule_wins.
     """
-    rules = checked_broadcast(routing_rules(territories))
+    rules = checked_broadcast(routing_rules(territories), bound=territories)
     return rows.withColumn("match_key", match_key(area)).join(rules, "match_key", "left")
 
 
@@ -154,7 +154,7 @@ def assign_owners(routed: DataFrame, block_bits: int = BLOCK_BITS) -> DataFrame:
 def resolve_owner(rows: DataFrame, owners: DataFrame) -> DataFrame:
     """Attach owner_id for the trimmed owner name, exact and case-sensitive; null if unknown."""
     directory = checked_broadcast(
-        owners.select(F.col("owner").alias("_owner_name"), F.col("owner_id").alias("owner_id"))
+        owners.select(F.col("owner").alias("_owner_name"), F.col("owner_id").alias("owner_id")), bound=owners
     )
     keyed = rows.withColumn("_owner_key", strip("owner"))
     return keyed.join(directory, keyed["_owner_key"] == directory["_owner_name"], "left").drop(

@@ -115,7 +115,7 @@ def valid_files(workbooks: DataFrame) -> DataFrame:
 
 def only_valid_files(rows: DataFrame, workbooks: DataFrame) -> DataFrame:
     """Keep rows of files that passed header validation (files absent from workbooks drop)."""
-    return rows.join(checked_broadcast(valid_files(workbooks)), "source_file", "left_semi")
+    return rows.join(checked_broadcast(valid_files(workbooks), bound=workbooks), "source_file", "left_semi")
 
 
 def landed_rows(permits: DataFrame, workbooks: DataFrame, valid_only: bool, conform: bool) -> DataFrame:
@@ -127,7 +127,7 @@ def landed_rows(permits: DataFrame, workbooks: DataFrame, valid_only: bool, conf
     """
     if not (valid_only or conform):
         return permits
-    profile = checked_broadcast(file_profile(workbooks))
+    profile = checked_broadcast(file_profile(workbooks), bound=workbooks)
     how = "inner" if valid_only else "left"
     joined = permits.join(profile, "source_file", how)
     if valid_only:
