@@ -104,3 +104,16 @@ SELECT w.source_file, w.arrived_at, d.latest_permit,
 FROM workbooks w JOIN d USING (source_file)
 WHERE date_diff('day', d.latest_permit, CAST(w.arrived_at AS DATE)) > 90
 """
+
+REPEAT_WORKBOOKS_SQL = f"""
+WITH d AS (SELECT DISTINCT * FROM permits),
+s AS (SELECT source_file, count(*) AS n_rows,
+             md5(string_agg(to_json([CAST(row_id AS VARCHAR), {', '.join(BUSINESS_COLUMNS)}]), '#' ORDER BY row_id))
+               AS sig
+      FROM d GROUP BY source_file),
+a AS (SELECT s.*, w.arrived_at,
+             first_value(s.source_file) OVER (PARTITION BY sig
+               ORDER BY w.arrived_at ASC NULLS LAST, s.source_file ASC) AS original
+      FROM s LEFT JOIN workbooks w USING (source_file))
+SELECT source_file, original, n_rows FROM a WHERE source_file <> original
+"""
