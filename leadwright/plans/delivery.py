@@ -525,3 +525,21 @@ FROM b LEFT JOIN a USING (source_file, batch_no) JOIN workbooks w USING (source_
 WHERE a.batch_no IS NULL
 GROUP BY b.owner
 """
+
+RECONCILE_LEADS_SQL = f"""
+WITH d AS ({_DISTINCT_RESPONSES}),
+i AS (SELECT source_file, sent_at, unnest(CAST({_ITEMS} AS JSON[])) AS x
+      FROM d WHERE target = 'leads' AND http_status = 201 AND json_type({_ITEMS}) = 'ARRAY'),
+c AS (SELECT source_file, sent_at,
+             CASE WHEN json_type(x->'details') = 'OBJECT' THEN x->'details'->>'id' END AS lead_id,
+             coalesce(CASE WHEN json_type(x->'details') = 'OBJECT' THEN x->'details'->'Created_By'->>'name' END,
+                      'Unknown') AS created_by
+      FROM i WHERE x->>'status' = 'success'),
+l AS (SELECT lead_id, arg_max(source_file, (sent_at, source_file, created_by)) AS source_file,
+             arg_max(created_by, (sent_at, source_file, created_by)) AS created_by
+      FROM c WHERE lead_id IS NOT NULL GROUP BY lead_id),
+s AS ({LATEST_LEAD_SNAPSHOT_SQL})
+SELECT l.lead_id, l.source_file, l.created_by, s.id IS NOT NULL AS found, s.owner_name,
+       s.First_Name AS first_name, s.Last_Name AS last_name
+FROM l LEFT JOIN s ON s.id = l.lead_id
+"""

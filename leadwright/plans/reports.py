@@ -277,3 +277,11 @@ SELECT pool AS pool_key, member, member_index, n_leads,
        max(n_leads) OVER (PARTITION BY pool) - min(n_leads) OVER (PARTITION BY pool) AS spread
 FROM j
 """
+
+MONTHLY_OWNER_LEADS_SQL = f"""
+WITH m AS (SELECT owner, {sqltext.permit_date('permit_date')} AS d FROM ({_VALID}) WHERE pool IS NOT NULL)
+SELECT owner, CASE WHEN regexp_full_match(d, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') AND TRY_CAST(d AS DATE) IS NOT NULL
+                   THEN substr(d, 1, 7) END AS month,
+       count(*) AS leads
+FROM m GROUP BY ALL
+"""
