@@ -543,3 +543,27 @@ SELECT l.lead_id, l.source_file, l.created_by, s.id IS NOT NULL AS found, s.owne
        s.First_Name AS first_name, s.Last_Name AS last_name
 FROM l LEFT JOIN s ON s.id = l.lead_id
 """
+
+PARSE_RESPONSES_SQL = f"""
+WITH d AS ({_DISTINCT_RESPONSES}),
+a AS (SELECT *, CASE WHEN json_type({_ITEMS}) = 'ARRAY' THEN CAST({_ITEMS} AS JSON[]) END AS items FROM d),
+e AS (SELECT source_file, target, batch_no, attempt, http_status, NULL::INTEGER AS item_no, NULL::JSON AS x
+      FROM a WHERE items IS NULL OR len(items) = 0
+      UNION ALL
+      SELECT source_file, target, batch_no, attempt, http_status,
+             CAST(generate_subscripts(items, 1) - 1 AS INTEGER) AS item_no, unnest(items) AS x
+      FROM a WHERE len(items) > 0)
+SELECT source_file, target, batch_no, attempt, http_status, item_no,
+       CASE WHEN item_no IS NOT NULL THEN coalesce(x->>'status', 'Unknown') END AS status,
+       x->>'code' AS code,
+       CASE WHEN item_no IS NOT NULL THEN coalesce(x->>'message', 'Unknown error') END AS message,
+       CASE WHEN item_no IS NULL THEN NULL
+            WHEN json_type(x->'details') IS NULL OR json_type(x->'details') = 'NULL' THEN 'No details'
+            WHEN json_type(x->'details') = 'VARCHAR' THEN x->>'details'
+            ELSE CAST(x->'details' AS VARCHAR) END AS details,
+       CASE WHEN json_type(x->'details') = 'OBJECT' THEN x->'details'->>'id' END AS lead_id,
+       CASE WHEN item_no IS NOT NULL THEN
+            coalesce(CASE WHEN json_type(x->'details') = 'OBJECT' THEN x->'details'->'Created_By'->>'name' END,
+                     'Unknown') END AS created_by
+FROM e
+"""
