@@ -9,7 +9,7 @@ edit distance.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 MAX_EDITS = 1
@@ -33,17 +33,19 @@ def _part(line: Column, size: Column, i: int, of: int, shift: int) -> Column:
     return F.substring(line, start + 1 + shift, end - start)
 
 
-def segment_keys(line: Column, size: Column, edits: int) -> Column:
-    """Join entries (key, longer_by, own) under which a line finds lines of its size or shorter."""
-    entries = []
+def segment_keys(line: Column, size: Column, edits: int) -> list[tuple[Column, int, bool]]:
+    """(key, longer_by, own) of the segments under which a line meets lines of its size or shorter.
+
+    Two lines meet where one's key equals an own key of the other.
+    """
+    keys = []
     for longer_by in range(edits + 1):
         target = size - longer_by
         for i in range(edits + 1):
             for s in shifts(longer_by, edits):
                 if abs(s) <= i and abs(longer_by - s) <= edits - i:
-                    key = F.xxhash64(target, F.lit(i), _part(line, target, i, edits + 1, s))
-                    entries.append(F.struct(key.alias("key"), F.lit(longer_by).alias("longer_by"), F.lit(longer_by == s == 0).alias("own")))
-    return F.array(*entries)
+                    keys.append((F.xxhash64(target, F.lit(i), _part(line, target, i, edits + 1, s)), longer_by, longer_by == s == 0))
+    return keys
 
 
 def packed_pieces(line: Column, size: Column, shift: int) -> Column:
@@ -126,27 +128,34 @@ def _without_common_start(a: Column, b: Column) -> Column:
 
 def _near_lines(firsts: DataFrame, documents: DataFrame, edits: int) -> DataFrame:
     """(row, at) of each distinct line that is a few edits from an earlier distinct line."""
-    entries = firsts.where("size is not null").select("row", "at", "pieces", F.inline("keys"))
-    own = entries.where("own").select("key", F.col("row").alias("row2"), F.col("at").alias("at2"), F.col("pieces")[0][edits // 2].alias("piece"))
-    # Fingerprints for this difference in length, one for each shift.
+    # Most lines share no segment with any other. Only the rest are looked at again.
+    by_key = Window.partitionBy("key")
+    entries = firsts.where("keys is not null").select("row", "at", F.posexplode("keys").alias("i", "key"))
+    own = [is_own for _, _, is_own in segment_keys(F.lit(""), F.lit(0), edits)]
+    met = entries.select("row", "at", "key", F.get(F.array(*map(F.lit, own)), F.col("i")).cast("int").alias("own")).withColumns(
+        {"lines": F.count(F.lit(1)).over(by_key), "owners": F.sum("own").over(by_key)}
+    )
+    wanted = met.where("lines > 1 and owners > 0").select("row", "at").distinct().groupBy(F.col("row").alias("r")).agg(F.collect_list("at").alias("ats"))
+    texts = documents.join(wanted, F.col("row") == F.col("r")).select("doc_id", "row", _distinct_lines(F.col("text")).alias("lines"), "ats").select(
+        F.inline(F.transform("ats", lambda i: F.struct(F.struct("doc_id", "row", i.alias("at")).alias("id"), F.col("lines")[i].alias("line"))))
+    )
+
+    size = F.length("line")
+    keys = F.array(*[F.struct(k.alias("key"), F.lit(d).alias("longer_by"), F.lit(o).alias("own")) for k, d, o in segment_keys(F.col("line"), size, edits)])
+    pieces = F.array(*[F.array(*[packed_pieces(F.col("line"), size - d, s) for s in shifts(d, edits)]) for d in range(edits + 1)])
+    found = texts.withColumns({"keys": keys, "pieces": pieces}).select("id", "line", "pieces", F.inline("keys"))
+    shorter = found.where("own").select("key", F.col("id").alias("id2"), F.col("line").alias("line2"), F.col("pieces")[0][edits // 2].alias("piece"))
+    # One set of pieces for each shift that this difference in length allows.
     agree = F.aggregate(
         F.get("pieces", F.col("longer_by")), F.lit(0).cast("long"), lambda acc, p: acc.bitwiseOR(_equal_pieces(p, F.col("piece")))
     )
-    once = (F.col("longer_by") > 0) | (F.struct("row", "at") < F.struct("row2", "at2"))
-    pairs = entries.join(own, "key").where(once & (F.bit_count(agree) >= PIECES - edits)).select(
-        F.struct("row", "at").alias("x"), F.struct(F.col("row2").alias("row"), F.col("at2").alias("at")).alias("y")
-    ).distinct().checkpoint()
-
-    wanted = pairs.select(F.explode(F.array("x", "y")).alias("id")).distinct().groupBy(F.col("id.row").alias("r")).agg(F.collect_list("id.at").alias("ats"))
-    texts = documents.join(wanted, F.col("row") == F.col("r")).select("doc_id", "row", _distinct_lines(F.col("text")).alias("lines"), "ats").select(
-        "doc_id", "row", F.inline(F.transform("ats", lambda i: F.struct(i.alias("at"), F.col("lines")[i].alias("line"))))
-    ).select(F.struct("row", "at").alias("id"), F.struct("doc_id", "row", "at").alias("order"), "line")
-    both = pairs.join(texts.toDF("x", "x_order", "x_line"), "x").join(texts.toDF("y", "y_order", "y_line"), "y")
-    cut = both.withColumn("rest", _without_common_start(F.col("x_line"), F.col("y_line"))).withColumn(
+    once = (F.col("longer_by") > 0) | (F.col("id") < F.col("id2"))
+    pairs = found.join(shorter, "key").where(once & (F.bit_count(agree) >= PIECES - edits)).select("id", "id2", "line", "line2").distinct()
+    cut = pairs.withColumn("rest", _without_common_start(F.col("line"), F.col("line2"))).withColumn(
         "rest", _without_common_start(F.reverse("rest.a"), F.reverse("rest.b"))
     )
     near = cut.where(edits_within(F.col("rest.a"), F.col("rest.b"), edits))
-    return near.select(F.when(F.col("x_order") > F.col("y_order"), F.col("x")).otherwise(F.col("y")).alias("id")).distinct().select("id.*")
+    return near.select(F.greatest("id", "id2").alias("id")).distinct().select("id.row", "id.at")
 
 
 def drop_repeated_lines(documents: DataFrame, edits: int = MAX_EDITS, min_chars: int = MIN_CHARS) -> DataFrame:
@@ -161,20 +170,18 @@ def drop_repeated_lines(documents: DataFrame, edits: int = MAX_EDITS, min_chars:
     """
     rows = documents.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row"))
     size = F.length("line")
-    fuzzy = size >= min_chars
-    pieces = F.array(*[F.array(*[packed_pieces(F.col("line"), size - d, s) for s in shifts(d, edits)]) for d in range(edits + 1)])
+    keys = F.array(*[key for key, _, _ in segment_keys(F.col("line"), size, edits)])
     # Written once: both the search for first lines and the removal of later ones read it.
     lines = rows.select("doc_id", "row", F.posexplode(_distinct_lines(F.col("text"))).alias("at", "line")).where(
         ~F.startswith("line", F.lit("\n"))
     ).select(
         "doc_id", "row", "at", F.xxhash64("line").alias("h1"), F.xxhash64(F.lit(1), "line").alias("h2"),
-        F.when(fuzzy, size).alias("size"), F.when(fuzzy, segment_keys(F.col("line"), size, edits)).alias("keys"),
-        F.when(fuzzy, pieces).alias("pieces"),
+        F.when(size >= min_chars, keys).alias("keys"),
     ).checkpoint()
     firsts = lines.groupBy("h1", "h2").agg(
-        F.min(F.struct("doc_id", "row", "at", "size", "keys", "pieces")).alias("first"), F.count(F.lit(1)).alias("n")
+        F.min(F.struct("doc_id", "row", "at", "keys")).alias("first"), F.count(F.lit(1)).alias("n")
     ).select("h1", "h2", "n", "first.*")
-    near = _near_lines(firsts, rows.distinct(), edits).select("row", "at", F.lit(True).alias("near"))
+    near = _near_lines(firsts, rows, edits).select("row", "at", F.lit(True).alias("near"))
     gone = firsts.select("h1", "h2", "n", "row", "at").join(near, ["row", "at"], "left").where("n > 1 or near").select(
         "h1", "h2", "near", F.struct("row", "at").alias("first")
     )
