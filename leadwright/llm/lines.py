@@ -98,10 +98,7 @@ def edits_within(a: Column, b: Column, edits: int) -> Column:
         )
 
     def once(s: Column, c: Column) -> Column:
-        # Each part is bound once: an expression that is used twice would be computed twice.
-        for f in (lambda x: step(x, c), advance, turn):
-            s = F.get(F.transform(F.array(s), f), F.lit(0))
-        return s
+        return _bound(_bound(_bound(s, lambda x: step(x, c)), advance), turn)
 
     first = F.struct(
         F.lit(0).alias("j"), F.lit(((1 << (edits + 1)) - 1) << edits).cast("long").alias("up"),
@@ -115,15 +112,27 @@ def _distinct_lines(text: Column) -> Column:
     return F.array_distinct(F.transform(F.split(text, "\n"), lambda x, i: F.when(F.trim(x) == "", F.concat(F.lit("\n"), i)).otherwise(x)))
 
 
-def _without_common_start(a: Column, b: Column) -> Column:
-    """Both lines without most of what they have in common at the start, found by halving."""
-    size = F.greatest(F.length(a), F.length(b))
+def _bound(value: Column, f) -> Column:
+    """f of a value that is computed once, however often f uses it."""
+    return F.get(F.transform(F.array(value), f), F.lit(0))
+
+
+def _without_common_start(pair: Column) -> Column:
+    """Lines a and b of a pair without most of what they share at the start, found by halving."""
+    a, b, size = pair["a"], pair["b"], F.greatest(F.length(pair["a"]), F.length(pair["b"]))
     steps = F.transform(F.sequence(F.lit(1), F.lit(8)), lambda i: F.ceil(size / F.pow(F.lit(2), i)).cast("int"))
     shared = F.aggregate(
         steps, F.lit(0),
         lambda p, n: p + F.when(F.substring(a, p + 1, n) == F.substring(b, p + 1, n), n).otherwise(F.lit(0)),
     )
-    return F.transform(F.array(shared), lambda p: F.struct(F.substring(a, p + 1, size).alias("a"), F.substring(b, p + 1, size).alias("b")))[0]
+    return _bound(shared, lambda p: F.struct(F.substring(a, p + 1, size).alias("a"), F.substring(b, p + 1, size).alias("b")))
+
+
+def lines_match(a: Column, b: Column, edits: int) -> Column:
+    """edits_within, after cutting what both lines share at either end."""
+    ends = _bound(F.struct(a.alias("a"), b.alias("b")), _without_common_start)
+    turned = _bound(ends, lambda p: F.struct(F.reverse(p["a"]).alias("a"), F.reverse(p["b"]).alias("b")))
+    return _bound(_bound(turned, _without_common_start), lambda p: edits_within(p["a"], p["b"], edits))
 
 
 def _near_lines(firsts: DataFrame, documents: DataFrame, edits: int) -> DataFrame:
@@ -143,18 +152,16 @@ def _near_lines(firsts: DataFrame, documents: DataFrame, edits: int) -> DataFram
     size = F.length("line")
     keys = F.array(*[F.struct(k.alias("key"), F.lit(d).alias("longer_by"), F.lit(o).alias("own")) for k, d, o in segment_keys(F.col("line"), size, edits)])
     pieces = F.array(*[F.array(*[packed_pieces(F.col("line"), size - d, s) for s in shifts(d, edits)]) for d in range(edits + 1)])
-    found = texts.withColumns({"keys": keys, "pieces": pieces}).select("id", "line", "pieces", F.inline("keys"))
+    # One set of pieces for each shift that this difference in length allows, as plain columns.
+    at_shift = {f"piece{j}": F.get(F.get("pieces", F.col("longer_by")), F.lit(j)) for j in range(edits + 1)}
+    found = texts.withColumns({"keys": keys, "pieces": pieces}).select("id", "line", "pieces", F.inline("keys")).withColumns(at_shift)
     shorter = found.where("own").select("key", F.col("id").alias("id2"), F.col("line").alias("line2"), F.col("pieces")[0][edits // 2].alias("piece"))
-    # One set of pieces for each shift that this difference in length allows.
-    agree = F.aggregate(
-        F.get("pieces", F.col("longer_by")), F.lit(0).cast("long"), lambda acc, p: acc.bitwiseOR(_equal_pieces(p, F.col("piece")))
-    )
+    agree = F.lit(0).cast("long")
+    for column in at_shift:
+        agree = agree.bitwiseOR(F.coalesce(_equal_pieces(F.col(column), F.col("piece")), F.lit(0)))
     once = (F.col("longer_by") > 0) | (F.col("id") < F.col("id2"))
     pairs = found.join(shorter, "key").where(once & (F.bit_count(agree) >= PIECES - edits)).select("id", "id2", "line", "line2").distinct()
-    cut = pairs.withColumn("rest", _without_common_start(F.col("line"), F.col("line2"))).withColumn(
-        "rest", _without_common_start(F.reverse("rest.a"), F.reverse("rest.b"))
-    )
-    near = cut.where(edits_within(F.col("rest.a"), F.col("rest.b"), edits))
+    near = pairs.where(lines_match(F.col("line"), F.col("line2"), edits))
     return near.select(F.greatest("id", "id2").alias("id")).distinct().select("id.row", "id.at")
 
 
