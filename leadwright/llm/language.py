@@ -124,6 +124,19 @@ def fit_centroids(labelled: DataFrame, rows: int = TRAIN_ROWS, k: int = CENTROID
     return Centroids(names, np.array(of), np.stack(centres), np.array(least), weights)
 
 
+def nearest(texts: list[str | None], m: Centroids | None) -> tuple[list[str], np.ndarray, np.ndarray]:
+    """Language, score and rejection of each text."""
+    counts = np.stack([letter_ngrams(t or "") for t in texts])
+    empty = ~counts.any(axis=1)
+    if m is None:
+        return [UNKNOWN] * len(counts), np.zeros(len(counts)), np.ones(len(counts), bool)
+    cosines = weigh(counts, m.weights) @ m.vectors.T
+    best = np.argmax(cosines, axis=1)
+    score = np.where(empty, 0, np.clip(cosines[np.arange(len(best)), best], 0, 1)).astype(float)
+    share = REACH * np.sqrt(np.minimum(counts.sum(axis=1) / FULL_NGRAMS, 1))
+    return [UNKNOWN if e else m.languages[m.of[b]] for b, e in zip(best, empty)], score, empty | (score < share * m.least[best])
+
+
 def identify_language(documents: DataFrame, labelled: DataFrame) -> DataFrame:
     """Language, score and rejection for each row of documents, from its text alone.
 
@@ -135,24 +148,24 @@ def identify_language(documents: DataFrame, labelled: DataFrame) -> DataFrame:
     model = documents.sparkSession.sparkContext.broadcast(fit_centroids(labelled))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        m = model.value
         for batch, _, _ in W.slices(batches, "text"):
-            counts = np.stack([letter_ngrams(t.as_py() or "") for t in batch.column("text")])
-            if m is None:
-                named, score, rejected = [UNKNOWN] * len(counts), np.zeros(len(counts)), np.ones(len(counts), bool)
-            else:
-                cosines = weigh(counts, m.weights) @ m.vectors.T
-                best = np.argmax(cosines, axis=1)
-                empty = ~counts.any(axis=1)
-                score = np.where(empty, 0, np.clip(cosines[np.arange(len(best)), best], 0, 1)).astype(float)
-                share = REACH * np.sqrt(np.minimum(counts.sum(axis=1) / FULL_NGRAMS, 1))
-                rejected = empty | (score < share * m.least[best])
-                named = [UNKNOWN if e else m.languages[m.of[b]] for b, e in zip(best, empty)]
+            named, score, rejected = nearest(batch.column("text").to_pylist(), model.value)
             yield pa.record_batch({"doc_id": batch.column("doc_id"), "lang_pred": pa.array(named), "score": score, "rejected": rejected})
 
     return documents.mapInArrow(run, "doc_id long, lang_pred string, score double, rejected boolean")
 
 
+def keep_known_languages(documents: DataFrame, labelled: DataFrame) -> DataFrame:
+    """The rows of documents, with all their columns, whose text isn't rejected."""
+    model = documents.sparkSession.sparkContext.broadcast(fit_centroids(labelled))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, _, _ in W.slices(batches, "text"):
+            yield batch.filter(pa.array(~nearest(batch.column("text").to_pylist(), model.value)[2]))
+
+    return documents.mapInArrow(run, documents.schema)
+
+
 def held_out(doc_id: str = "doc_id") -> F.Column:
     """One fifth of the ids, by checksum, that is never trained on."""
     return F.coalesce(F.crc32(F.col(doc_id).cast("string")) % 5 == 0, F.lit(False))
