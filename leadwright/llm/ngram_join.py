@@ -17,13 +17,15 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from leadwright.llm import words as W
 from leadwright.operators.components import connected_components
 
-GROUPS = 16
+GROUPS = 256
+# Counts are kept in bytes. The highest stands for itself and everything above.
+FULL = 255
 LEAF = 64
 SKETCH = 1 << 18
 # Documents under one n-gram that a single task compares; more are dealt to several.
@@ -73,8 +75,16 @@ def _lists(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(values.view(np.int64)))
 
 
+def _points(grams: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    """How many n-grams of each text fall into each group, one byte a group."""
+    text = np.repeat(np.arange(len(sizes)), sizes)
+    counts = np.bincount(text * GROUPS + (grams & np.uint64(GROUPS - 1)).astype(np.int64), minlength=len(sizes) * GROUPS)
+    ends = np.arange(0, len(counts) + 1, GROUPS, dtype=np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(sizes), [None, pa.py_buffer(ends), pa.py_buffer(np.minimum(counts, FULL).astype(np.uint8))])
+
+
 def _profiles(documents: DataFrame, n: int) -> DataFrame:
-    """Set size, a checksum of the set and its smallest hashes, per row of documents."""
+    """Set size, a checksum of the set, its smallest hashes and its group counts, per row."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, data, offsets in W.slices(batches, "text"):
@@ -86,10 +96,10 @@ def _profiles(documents: DataFrame, n: int) -> DataFrame:
             at = np.repeat(ends[:-1] - np.concatenate([[0], np.cumsum(first)[:-1]]), first) + np.arange(first.sum())
             yield pa.record_batch({
                 "doc_id": batch.column("doc_id"), "size": sizes.astype(np.int64), "h1": sums[0], "h2": sums[1],
-                "keys": _lists(grams[at], np.concatenate([[0], np.cumsum(first)])),
+                "keys": _lists(grams[at], np.concatenate([[0], np.cumsum(first)])), "point": _points(grams, sizes),
             })
 
-    return documents.mapInArrow(run, "doc_id long, size long, h1 long, h2 long, keys array<long>")
+    return documents.mapInArrow(run, "doc_id long, size long, h1 long, h2 long, keys array<long>, point binary")
 
 
 def _frequencies(documents: DataFrame, n: int) -> np.ndarray:
@@ -124,10 +134,10 @@ def _verify(pairs: DataFrame, documents: DataFrame, like: Similarity) -> DataFra
 
 
 def _entries(documents: DataFrame, like: Similarity, frequencies: np.ndarray, most: int) -> DataFrame:
-    """Each document under each of its rarest n-grams, with its component, size and group counts.
+    """Each document under each of its rarest n-grams: two linked sets always meet in one.
 
-    Two linked sets always meet in one of these. An n-gram that more than `most` documents
-    may have is dealt to several keys, so that each two documents still meet under one.
+    An n-gram that more than `most` documents may have is dealt to several keys, so that
+    each two documents still meet under one.
     """
     shared = documents.sparkSession.sparkContext.broadcast(frequencies)
 
@@ -138,31 +148,22 @@ def _entries(documents: DataFrame, like: Similarity, frequencies: np.ndarray, mo
             grams, ends = ngram_sets(data, offsets, like.n)
             sizes = np.diff(ends)
             text = np.repeat(np.arange(len(sizes)), sizes)
-            group = np.bincount(text * GROUPS + (grams & np.uint64(GROUPS - 1)).astype(np.int64), minlength=len(sizes) * GROUPS)
-            points = group.reshape(-1, GROUPS).astype(np.uint16 if sizes.max(initial=0) < 60_000 else np.uint32).astype(np.uint32)
             count = often[(grams >> np.uint64(46)).astype(np.int64)]
             order = np.lexsort((grams, count, text))
             rank = np.arange(len(grams)) - ends[:-1][text]
-            # A linked set shares at least this many, so it can't miss one more than the rest.
+            # A linked set can miss all but one of so many of the document's n-grams.
             needed = sizes - -(-like.percent * sizes // 100) + 1
             at = order[rank < needed[text]]
+            ids = batch.column("doc_id").to_numpy(zero_copy_only=False).astype(np.int64)[text[at]]
             parts = np.ceil(np.maximum(count[at] - usual, 1) / most).astype(np.int64)
-            ids = batch.column("doc_id").to_numpy(zero_copy_only=False).astype(np.int64)
-            block = (W.mix(ids[text[at]].view(np.uint64)) % parts.astype(np.uint64)).astype(np.int64)
+            block = (W.mix(ids.view(np.uint64)) % parts.astype(np.uint64)).astype(np.int64)
             again = np.repeat(np.arange(len(at)), parts)
             other = np.arange(len(again)) - np.repeat(np.cumsum(parts) - parts, parts)
             low, high = np.minimum(block[again], other), np.maximum(block[again], other)
             key = np.where(parts[again] > 1, W.mix(grams[at][again] + (low * 65_537 + high + 1).astype(np.uint64)), grams[at][again])
-            rows = text[at][again]
-            packed = points.astype(np.uint16 if points.max(initial=0) < 1 << 16 else np.uint32)
-            width = packed.itemsize * GROUPS
-            yield pa.record_batch({
-                "key": key.view(np.int64), "doc_id": ids[rows], "component": batch.column("component").to_numpy()[rows],
-                "size": sizes[rows].astype(np.int32),
-                "point": pa.Array.from_buffers(pa.binary(), len(rows), [None, pa.py_buffer(np.arange(0, (len(rows) + 1) * width, width, dtype=np.int32)), pa.py_buffer(np.ascontiguousarray(packed[rows]))]),
-            })
+            yield pa.record_batch({"key": key.view(np.int64), "doc_id": ids[again]})
 
-    return documents.mapInArrow(run, "key long, doc_id long, component long, size int, point binary")
+    return documents.mapInArrow(run, "key long, doc_id long")
 
 
 class Leaves:
@@ -181,7 +182,7 @@ class Leaves:
             # Leaves ahead that still begin with this leaf's last n-gram.
             until = np.searchsorted(self.key, self.key[b - 1], "right")
             ahead = np.arange(i, max(i + 1, -(-until // LEAF)))
-            bound = np.minimum(self.most[i], self.most[ahead]).sum(axis=1)
+            bound = self.most_shared(self.most[i], self.most[ahead])
             for j in ahead[bound >= self.like.least_shared(self.least_size[i] + self.least_size[ahead])]:
                 yield from self.compare(np.arange(a, b), np.arange(self.first[j], self.last[j]), i == j)
 
@@ -190,9 +191,19 @@ class Leaves:
         x, y = np.nonzero(np.triu(meet, 1) if same else meet)
         if len(x):
             x, y = left[x], right[y]
-            enough = np.minimum(self.points[x], self.points[y]).sum(axis=1) >= self.like.least_shared(self.size[x] + self.size[y])
+            small = np.minimum(self.size[x], self.size[y])
+            need = self.like.least_shared(self.size[x] + self.size[y])
+            fits = small >= need
+            x, y, need = x[fits], y[fits], need[fits]
+            enough = self.most_shared(self.points[x], self.points[y]) >= need
             yield x[enough], y[enough]
 
+    @staticmethod
+    def most_shared(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        """Most n-grams that sets with these group counts can share."""
+        least = np.minimum(a, b)
+        return np.where((least == FULL).any(axis=1), np.iinfo(np.int64).max, least.sum(axis=1, dtype=np.int64))
+
 
 def _possible_pairs(entries: DataFrame, like: Similarity) -> DataFrame:
     """Pairs of documents from different components that the bounds can't rule out."""
@@ -220,7 +231,7 @@ def _possible_pairs(entries: DataFrame, like: Similarity) -> DataFrame:
         table = table.filter(pa.array(~alone))
         if not len(table):
             return
-        points = np.array([np.frombuffer(p, np.uint16 if len(p) == 2 * GROUPS else np.uint32) for p in table.column("point").to_pylist()]).astype(np.int64)
+        points = np.frombuffer(b"".join(table.column("point").to_pylist()), np.uint8).reshape(-1, GROUPS)
         ids, component, size = (table.column(c).to_numpy().astype(np.int64) for c in ("doc_id", "component", "size"))
         found = list(Leaves(key[~alone], component, size, points, like).pairs())
         if found:
@@ -259,9 +270,10 @@ def similar_documents(documents: DataFrame, like: Similarity = Similarity(), mos
     joined = connected_components(near.union(distinct.select("doc_id", "doc_id"))).checkpoint()
 
     # Whatever links are left run between components. Every such pair is looked for.
-    labelled = known.join(joined, F.col("doc_id") == F.col("id")).select("doc_id", "text", "component")
-    entries = _entries(labelled, like, _frequencies(known, like.n), most)
-    rest = _verify(_possible_pairs(entries, like).checkpoint(), known, like)
+    by_key = Window.partitionBy("key")
+    entries = _entries(known, like, _frequencies(known, like.n), most).withColumn("n", F.count(F.lit(1)).over(by_key)).where("n > 1")
+    points = distinct.join(joined, F.col("doc_id") == F.col("id")).select("doc_id", "component", "size", "point")
+    rest = _verify(_possible_pairs(entries.select("key", "doc_id").join(points, "doc_id"), like).checkpoint(), known, like)
     links = equal.union(joined.select("id", "component")).union(rest)
     found = connected_components(links)
     return profiles.join(found, F.col("doc_id") == F.col("id"), "left").select(
