@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from leadwright.operators.joins import checked_broadcast
+
 MAX_EDITS = 1
 # Shorter lines must be equal: there a single edit makes another word or number.
 MIN_CHARS = 20
@@ -144,8 +146,8 @@ def _near_lines(firsts: DataFrame, documents: DataFrame, edits: int) -> DataFram
     met = entries.select("row", "at", "key", F.get(F.array(*map(F.lit, own)), F.col("i")).cast("int").alias("own")).withColumns(
         {"lines": F.count(F.lit(1)).over(by_key), "owners": F.sum("own").over(by_key)}
     )
-    wanted = met.where("lines > 1 and owners > 0").select("row", "at").distinct().groupBy(F.col("row").alias("r")).agg(F.collect_list("at").alias("ats"))
-    texts = documents.join(wanted, F.col("row") == F.col("r")).select("doc_id", "row", _distinct_lines(F.col("text")).alias("lines"), "ats").select(
+    wanted = met.where("lines > 1 and owners > 0").select("row", "at").distinct().groupBy(F.col("row").alias("r")).agg(F.collect_list("at").alias("ats")).checkpoint()
+    texts = documents.join(checked_broadcast(wanted), F.col("row") == F.col("r")).select("doc_id", "row", _distinct_lines(F.col("text")).alias("lines"), "ats").select(
         F.inline(F.transform("ats", lambda i: F.struct(F.struct("doc_id", "row", i.alias("at")).alias("id"), F.col("lines")[i].alias("line"))))
     )
 
