@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 from leadwright.functions.text import _col, clean_value
 from leadwright.schema import OFFSET_SUFFIX
 
-_DATE_TIME = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2}) ([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2})$"
-_ISO_DATE = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})$"
-_DAY_MONTH_YEAR_DASH = r"^([0-9]{1,2})-([0-9]{1,2})-([0-9]{4})$"
-_DAY_MONTH_YEAR_SLASH = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})$"
+_DATE_TIME = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2}) ([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2})\z"
+_ISO_DATE = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})\z"
+_DAY_MONTH_YEAR_DASH = r"^([0-9]{1,2})-([0-9]{1,2})-([0-9]{4})\z"
+_DAY_MONTH_YEAR_SLASH = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})\z"
 
 
 def _pad2(c: Column) -> Column:
@@ -84,3 +84,8 @@ def iso_date(c: Column | str) -> Column:
 def run_stamp(run_ts: Column, pattern: str) -> Column:
     """Format the run time for names and placeholders."""
     return F.date_format(run_ts, pattern)
+
+
+def utc_day(c: Column | str) -> Column:
+    """The UTC date of a timestamp, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(_col(c)) / 86_400).cast("int"))

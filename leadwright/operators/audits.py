@@ -10,7 +10,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from leadwright.functions.dates import utc_day
 from leadwright.functions.text import compact_key, match_key, pool_members
+from leadwright.operators.components import connected_components
 from leadwright.operators.joins import checked_broadcast
 from leadwright.schema import BUSINESS_COLUMNS
 
@@ -111,7 +113,7 @@ def late_workbooks(permit_dates: DataFrame, workbooks: DataFrame, max_days: int)
     """
     latest = permit_dates.groupBy("source_file").agg(F.max("permit_day").alias("latest_permit"))
     j = workbooks.select("source_file", "arrived_at").join(latest, "source_file", "left")
-    lag = F.datediff(F.to_date("arrived_at"), F.col("latest_permit"))
+    lag = F.datediff(utc_day("arrived_at"), F.col("latest_permit"))
     return j.where(lag > max_days).select("source_file", "arrived_at", "latest_permit", lag.cast("int").alias("lag_days"))
 
 
@@ -165,7 +167,7 @@ def suggest_territory(gaps: DataFrame, rules: DataFrame, max_distance: int) -> D
     )
 
 
-def alias_clusters(areas: DataFrame, min_length: int = 6, max_rounds: int = 1000) -> DataFrame:
+def alias_clusters(areas: DataFrame, min_length: int = 6) -> DataFrame:
     """Connected components of area spellings linked by equal compact keys or one edit.
 
     areas: distinct raw area values in column 'area'. Nodes are compact keys (match key
@@ -173,8 +175,8 @@ def alias_clusters(areas: DataFrame, min_length: int = 6, max_rounds: int = 1000
     least min_length characters at edit distance one are linked: a substitution at
     position i links every compact with the same string-without-position-i through one
     hub node (they form a clique), and a deletion links a compact to an existing
-    compact one shorter. Labels (smallest compact) then propagate until stable, with
-    the lineage cut by checkpoints each round.
+    compact one shorter. A cluster is named by its smallest compact, however long the
+    chain of links that leads there.
     """
     nodes = (
         areas.select("area", compact_key(match_key("area")).alias("compact"))
@@ -199,26 +201,10 @@ def alias_clusters(areas: DataFrame, min_length: int = 6, max_rounds: int = 1000
     shorter = dels.join(long.select(F.col("compact").alias("variant")), "variant").select(
         F.col("compact").alias("src"), F.col("variant").alias("dst")
     )
-    edges = hubs.unionByName(shorter)
-    edges = edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
-    edges = edges.checkpoint()
-    labels = compacts.select(F.col("compact").alias("node"), F.col("compact").alias("label")).unionByName(
-        hubs.select(F.col("dst").alias("node"), F.lit(None).cast("string").alias("label")).distinct()
-    )
-    labels = labels.groupBy("node").agg(F.min("label").alias("label")).checkpoint()
-    for _ in range(max_rounds):
-        incoming = (
-            edges.join(labels.withColumnRenamed("node", "src"), "src")
-            .groupBy(F.col("dst").alias("node"))
-            .agg(F.min("label").alias("_in"))
-        )
-        nxt = labels.join(incoming, "node", "left").select(
-            "node", F.least("label", "_in").alias("label"), F.col("label").alias("_old")
-        ).checkpoint()
-        moved = nxt.where(~F.col("label").eqNullSafe(F.col("_old"))).limit(1).count() > 0
-        labels = nxt.select("node", "label")
-        if not moved:
-            break
-    clusters = nodes.join(labels.withColumnRenamed("node", "compact"), "compact").withColumnRenamed("label", "cluster")
+    alone = compacts.select(F.col("compact").alias("src"), F.col("compact").alias("dst"))
+    parts = connected_components(hubs.unionByName(shorter).unionByName(alone)).withColumnRenamed("id", "compact")
+    members = parts.join(compacts, "compact")
+    names = members.groupBy("component").agg(F.min("compact").alias("cluster"))
+    clusters = nodes.join(members.join(names, "component").select("compact", "cluster"), "compact")
     size = clusters.groupBy("cluster").agg(F.count("*").alias("cluster_size"))
     return clusters.join(size, "cluster").select("area", "compact", "cluster", "cluster_size")

@@ -63,7 +63,10 @@ _ANSWER = StructType(
 
 def answer_items(response: Column | str) -> Column:
     """The top-level 'data' array of an answer, null when the text is not JSON or has none."""
-    return F.from_json(response if isinstance(response, Column) else F.col(response), _ANSWER)["data"]
+    text = response if isinstance(response, Column) else F.col(response)
+    # As the only element of an array, an answer can't have other text behind it.
+    whole = F.from_json(F.concat(F.lit("["), text, F.lit("]")), ArrayType(_ANSWER))
+    return F.when(F.size(whole) == 1, F.get(whole, F.lit(0))["data"])
 
 
 def permit_outbox(rows: DataFrame) -> DataFrame:
@@ -128,13 +131,13 @@ def parse_responses(responses: DataFrame) -> DataFrame:
         *RESPONSE_KEY,
         "http_status",
         F.col("item_no").cast("int").alias("item_no"),
-        F.when(F.col("item").isNotNull(), F.coalesce("item.status", F.lit("Unknown"))).alias("status"),
+        F.when(F.col("item_no").isNotNull(), F.coalesce("item.status", F.lit("Unknown"))).alias("status"),
         F.col("item.code").alias("code"),
-        F.when(F.col("item").isNotNull(), F.coalesce("item.message", F.lit("Unknown error"))).alias("message"),
-        F.when(F.col("item").isNotNull(), F.coalesce(details, F.lit("No details"))).alias("details"),
+        F.when(F.col("item_no").isNotNull(), F.coalesce("item.message", F.lit("Unknown error"))).alias("message"),
+        F.when(F.col("item_no").isNotNull(), F.coalesce(details, F.lit("No details"))).alias("details"),
         F.when(details.startswith("{"), F.get_json_object(details, "$.id")).alias("lead_id"),
         F.when(
-            F.col("item").isNotNull(),
+            F.col("item_no").isNotNull(),
             F.coalesce(
                 F.when(details.startswith("{"), F.get_json_object(details, "$.Created_By.name")), F.lit("Unknown")
             ),

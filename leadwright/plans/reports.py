@@ -71,8 +71,8 @@ def owner_workload(spark: SparkSession, tables_dir: str) -> DataFrame:
     return m.groupBy("owner").agg(
         F.first("owner_id", ignorenulls=True).alias("owner_id"),
         F.count("*").alias("leads"),
-        F.sum(u).alias("units"),
-        F.sum(F.coalesce(F.try_multiply(u, F.lit(1000)), F.lit(0))).alias("square_feet"),
+        F.try_sum(u).alias("units"),
+        F.try_sum(F.coalesce(F.try_multiply(u, F.lit(1000)), F.lit(0))).alias("square_feet"),
     )
 
 

@@ -29,11 +29,13 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for written tables and stream checkpoints.
 
     Read from spark.checkpoint.dir (or the context's checkpoint folder). Only when the
-    session names none, as in a local test run, a fresh folder is made and registered.
+    session names none, and all of it runs on this machine, a fresh folder is made.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
+    if not spark.sparkContext.master.startswith("local") or "cluster" in spark.sparkContext.master:
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     local = tempfile.mkdtemp(prefix="leadwright-")
     spark.sparkContext.setCheckpointDir(local)
     return spark.sparkContext.getCheckpointDir().rstrip("/")
