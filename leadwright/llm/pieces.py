@@ -26,8 +26,8 @@ from leadwright.llm import words as W
 MARK = "▁"
 WORD = re.compile(f"{MARK}*[^{MARK}]+|{MARK}+")
 MODEL_FILE = "piece_bpe_32k.model"
-# Words whose pieces a task remembers from one batch to the next.
-REMEMBERED = 300_000
+# Words whose pieces a task remembers from one batch to the next, until it ends.
+REMEMBERED = 800_000
 
 
 class Pieces:
@@ -39,7 +39,9 @@ class Pieces:
         self.bytes = {int(n[3:5], 16): i for i, n in enumerate(names) if p.is_byte(i)}
         self.ids = {n: i for i, n in enumerate(names) if not (p.is_byte(i) or p.is_control(i) or p.is_unknown(i) or p.is_unused(i))}
         self.score = {n: p.get_score(i) for n, i in self.ids.items()}
-        self.longest = max(map(len, self.ids))
+        # Every end of a piece, with the piece's id where the end is a piece itself.
+        self.ends = {n[i:]: None for n in self.ids for i in range(len(n) - 1)} | self.ids
+        self.packed = {n: np.int32(i).tobytes() for n, i in self.ids.items()}
         self.texts = [n.encode() for n in names]
         for b, i in self.bytes.items():
             self.texts[i] = bytes([b])
@@ -51,45 +53,60 @@ class Pieces:
 
     def merge(self, text: str) -> list[str]:
         """Pieces of a text by merging the best-ranked neighbours, leftmost first."""
-        parts = list(text)
-        while len(parts) > 1:
-            best = max(range(len(parts) - 1), key=lambda i: (self.score.get(parts[i] + parts[i + 1], -np.inf), -i))
-            if parts[best] + parts[best + 1] not in self.score:
-                break
-            parts[best : best + 2] = [parts[best] + parts[best + 1]]
-        return parts
-
-    def may_follow(self, left: str, right: str) -> bool:
-        found = self.follows.get((left, right))
-        if found is None:
-            found = self.follows[left, right] = self.merge(left + right) == [left, right]
+        parts, score = list(text), self.score.get
+        while True:
+            best, at = -np.inf, 0
+            for i in range(1, len(parts)):
+                s = score(parts[i - 1] + parts[i])
+                if s is not None and s > best:
+                    best, at = s, i
+            if not at:
+                return parts
+            parts[at - 1 : at + 1] = [parts[at - 1] + parts[at]]
+
+    def may_follow(self, pair: tuple[str, str]) -> bool:
+        found = self.follows[pair] = self.merge(pair[0] + pair[1]) == [*pair]
         return found
 
-    def forward(self, words: Iterable[str]) -> Iterator[tuple[str, list[str]]]:
-        """Each word, in sorted order, with its pieces; shared prefixes are passed once."""
+    def forward(self, words: Iterable[str]) -> None:
+        """Find the packed ids of each word, in sorted order; shared prefixes are passed once."""
+        ends, follows, none, packed = self.ends, self.follows.get, (), self.packed.get
         last: list[str] = [""]
         before = ""
         for word in sorted(words):
-            shared = len(os.path.commonprefix((before, word)))
+            shared = 0
+            for a, b in zip(before, word):
+                if a != b:
+                    break
+                shared += 1
             del last[shared + 1 :]
             for end in range(shared + 1, len(word) + 1):
                 found = word[end - 1]
-                for start in range(max(0, end - self.longest), end - 1):
-                    piece = word[start:end]
-                    if piece in self.ids and (start == 0 or self.may_follow(last[start], piece)):
-                        found = piece
+                # At most one of the pieces that end here can follow what its start has.
+                for at in range(end - 2, -1, -1):
+                    piece = word[at:end]
+                    known = ends.get(piece, none)
+                    if known is none:
                         break
+                    if known is not None:
+                        pair = (last[at], piece)
+                        fits = follows(pair) if at else True
+                        if fits or (fits is None and self.may_follow(pair)):
+                            found = piece
+                            break
                 last.append(found)
             before = word
-            parts, end = [], len(word)
+            ids, end = [], len(word)
             while end:
-                parts.append(last[end])
-                end -= len(last[end])
-            yield word, parts[::-1]
+                piece = last[end]
+                ids.append(packed(piece) or self.pack(piece))
+                end -= len(piece)
+            ids.reverse()
+            self.known[word] = b"".join(ids)
 
-    def piece_ids(self, piece: str) -> list[int]:
-        found = self.ids.get(piece)
-        return [found] if found is not None else [self.bytes[b] for b in piece.encode("utf-8", "replace")]
+    def pack(self, piece: str) -> bytes:
+        """The ids of the bytes of a piece that has no id."""
+        return np.array([self.bytes[b] for b in piece.encode("utf-8", "replace")], np.int32).tobytes()
 
     def encode(self, texts: list[str | None]) -> list[bytes | None]:
         """Piece ids of each text as packed 32-bit integers."""
@@ -98,8 +115,7 @@ class Pieces:
         if len(self.known) + len(new) > REMEMBERED:
             self.known.clear()
             new = {w for words in split for w in words}
-        for word, parts in self.forward(new):
-            self.known[word] = np.array([i for x in parts for i in self.piece_ids(x)], np.int32).tobytes()
+        self.forward(new)
         if len(self.follows) > 4 * REMEMBERED:
             self.follows.clear()
         return [None if t is None else b"".join(map(self.known.__getitem__, words)) for t, words in zip(texts, split)]
