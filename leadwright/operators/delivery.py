@@ -7,6 +7,9 @@ partially on the map side instead of sorting a hot key inside one task.
 
 from __future__ import annotations
 
+import datetime as dt
+import hashlib
+import json
 import time
 from collections.abc import Callable, Iterator
 
@@ -25,10 +28,22 @@ from pyspark.sql.types import (
 
 from leadwright.operators.layouts import LEAD_FIELDS, PERMIT_RECORD_FIELDS
 from leadwright.schema import LEAD_TARGET, LEAD_TRIGGERS, PERMIT_TARGET, PERMIT_TRIGGERS
+from leadwright.sources.files import read_bytes, write_bytes
 
 OUTBOX_KEY = ["source_file", "target", "batch_no"]
 RESPONSE_KEY = OUTBOX_KEY + ["attempt"]
 
+OUTBOX_SCHEMA = StructType(
+    [
+        StructField("source_file", StringType()),
+        StructField("target", StringType()),
+        StructField("batch_no", LongType()),
+        StructField("n_records", LongType()),
+        StructField("row_ids", ArrayType(LongType())),
+        StructField("body", StringType()),
+    ]
+)
+
 RESPONSE_SCHEMA = StructType(
     [
         StructField("source_file", StringType(), False),
@@ -222,59 +237,64 @@ def pending_bodies(outbox: DataFrame, responses: DataFrame | None) -> DataFrame:
     )
 
 
-def send_bodies(pending: DataFrame, send: Sender, pause_s: float = 1.0) -> DataFrame:
+def send_bodies(
+    pending: DataFrame, send: Sender, answers_dir: str, pause_s: float = 1.0, tasks: int | None = None
+) -> DataFrame:
     """Send each pending body once and return one response row per send.
 
-    The permit bodies of one file are sent in batch order by one task so the pause
-    between them holds; other files and lead bodies are sent in parallel. A failure
-    (exception) is recorded as a transport error and does not stop the other bodies.
+    Every answer is stored as its own small file under answers_dir before the next body
+    goes out. A task that runs again finds the answers of its first run there and sends
+    only the rest, so at most the body under way when a task died is sent twice.
+    The permit bodies of one file go through one task with pause_s between them; a task
+    takes its files in turns, so their pauses overlap. Lead bodies spread over all tasks
+    (by default as many as the session's shuffle partitions). An exception counts as a
+    transport error and does not stop the other bodies.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last_permit: dict[str, float] = {}
         for batch in batches:
-            rows = batch.to_pylist()
             out = []
-            for r in rows:
-                if r["target"] == PERMIT_TARGET and pause_s > 0:
-                    prev = last_permit.get(r["source_file"])
-                    if prev is not None:
-                        wait = pause_s - (time.monotonic() - prev)
-                        if wait > 0:
-                            time.sleep(wait)
-                try:
-                    status, text = send(r["target"], r["body"])
-                except Exception as exc:  # a failed send is an answer, not a job failure
-                    status, text = None, f"transport error: {exc}"
-                if r["target"] == PERMIT_TARGET:
-                    last_permit[r["source_file"]] = time.monotonic()
-                out.append(
-                    {
-                        "source_file": r["source_file"],
-                        "target": r["target"],
-                        "batch_no": r["batch_no"],
-                        "attempt": r["attempt"],
-                        "sent_at": _now(),
-                        "http_status": None if status is None else int(status),
-                        "response": None if text is None else str(text),
-                    }
-                )
+            for r in batch.to_pylist():
+                name = _answer_name(r)
+                answer = read_bytes(answers_dir, name)
+                if answer is None:
+                    permit = r["target"] == PERMIT_TARGET
+                    if permit and r["source_file"] in last_permit:
+                        time.sleep(max(0.0, last_permit[r["source_file"]] + pause_s - time.monotonic()))
+                    answer = _send_one(r, send)
+                    write_bytes(answers_dir, name, answer)
+                    if permit:
+                        last_permit[r["source_file"]] = time.monotonic()
+                row = json.loads(answer)
+                out.append({**row, "sent_at": dt.datetime.fromisoformat(row["sent_at"])})
             yield pa.RecordBatch.from_pylist(out, schema=_ARROW_RESPONSE)
 
-    # Permit bodies of a file share one lane (the pause serialises them anyway); leads are
-    # spread over lanes of 100 so a large file's leads are sent in parallel.
-    lane = F.when(
-        F.col("target") == PERMIT_TARGET, F.concat_ws("|", F.lit("p"), F.col("source_file"))
-    ).otherwise(
-        F.concat_ws("|", F.lit("l"), F.col("source_file"), F.floor(F.col("batch_no") / 100).cast("string"))
-    )
-    ordered = (
-        pending.withColumn("_lane", lane)
-        .repartition("_lane")
-        .sortWithinPartitions("_lane", "batch_no")
-        .drop("_lane")
-    )
-    return ordered.mapInArrow(run, RESPONSE_SCHEMA)
+    # A given number of partitions keeps adaptive execution from merging them into one task.
+    tasks = tasks or int(pending.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    part = F.when(F.col("target") != PERMIT_TARGET, F.col("batch_no"))
+    spread = pending.repartition(tasks, "source_file", "target", part)
+    return spread.sortWithinPartitions("batch_no", "source_file", "target").mapInArrow(run, RESPONSE_SCHEMA)
+
+
+def _answer_name(body: dict) -> str:
+    """The file that holds the answer to one attempt at one body, spread over 256 folders."""
+    key = hashlib.sha256(json.dumps([body[c] for c in RESPONSE_KEY]).encode()).hexdigest()
+    return f"{key[:2]}/{key}.json"
+
+
+def _send_one(body: dict, send: Sender) -> bytes:
+    """Send one body and give its response row as JSON."""
+    try:
+        status, text = send(body["target"], body["body"])
+    except Exception as exc:  # a failed send is an answer, not a job failure
+        status, text = None, f"transport error: {exc}"
+    row = {c: body[c] for c in RESPONSE_KEY} | {
+        "sent_at": dt.datetime.now(dt.timezone.utc).isoformat(timespec="microseconds"),
+        "http_status": None if status is None else int(status),
+        "response": None if text is None else str(text),
+    }
+    return json.dumps(row).encode()
 
 
 _ARROW_RESPONSE = pa.schema(
@@ -288,9 +308,3 @@ _ARROW_RESPONSE = pa.schema(
         ("response", pa.string()),
     ]
 )
-
-
-def _now():
-    import datetime as _dt
-
-    return _dt.datetime.now(_dt.timezone.utc)

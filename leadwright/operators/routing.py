@@ -71,7 +71,7 @@ def _member_index(rank: F.Column, n: F.Column, k: F.Column) -> F.Column:
     ).cast("int")
 
 
-def assign_owners(routed: DataFrame, block_bits: int = BLOCK_BITS) -> DataFrame:
+def assign_owners(routed: DataFrame, block_bits: int = BLOCK_BITS, persisted: list | None = None) -> DataFrame:
     """Balance routed rows among pool members and number matched rows in delivery order.
 
     Input: qualified rows after route_territory, landing replays allowed. Output: one
@@ -86,7 +86,8 @@ def assign_owners(routed: DataFrame, block_bits: int = BLOCK_BITS) -> DataFrame:
 
     The rows go through one hash shuffle on (file, pool group, row-id block), which also
     drops replays; the result is persisted because ranks, block counts and unmatched
-    rows all read it.
+    rows all read it. A caller that goes on working afterwards passes a list as persisted
+    and calls unpersist() on what is added to it.
     """
     keyed = routed.withColumns(
         {
@@ -100,6 +101,8 @@ def assign_owners(routed: DataFrame, block_bits: int = BLOCK_BITS) -> DataFrame:
         .dropDuplicates(_BLOCK + ["row_id"])
         .persist(StorageLevel.MEMORY_AND_DISK)
     )
+    if persisted is not None:
+        persisted.append(blocks)
     matched = blocks.where(F.col("pool").isNotNull())
     local = matched.withColumn(
         "_local", F.row_number().over(Window.partitionBy(*_BLOCK).orderBy("row_id")) - 1

@@ -45,9 +45,9 @@ def routing_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def unmatched_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per file with unmatched rows: their count and distinct raw areas (null excluded)."""
-    u = _run(spark, tables_dir, False, "area_name").unmatched
+    u = _run(spark, tables_dir, False, "landed_area").unmatched
     return u.groupBy("source_file").agg(
-        F.count("*").alias("unmatched_rows"), F.count_distinct("area_name").alias("distinct_areas")
+        F.count("*").alias("unmatched_rows"), F.count_distinct("landed_area").alias("distinct_areas")
     )
 
 
@@ -219,7 +219,7 @@ FROM g
 """
 
 UNMATCHED_SUMMARY_SQL = f"""
-SELECT source_file, count(*) AS unmatched_rows, count(DISTINCT area_name) AS distinct_areas
+SELECT source_file, count(*) AS unmatched_rows, count(DISTINCT landed_area) AS distinct_areas
 FROM ({_ALL}) WHERE pool IS NULL GROUP BY source_file
 """
 

@@ -51,11 +51,15 @@ def route_territory(spark: SparkSession, tables_dir: str) -> DataFrame:
     return distinct_rows(routed.select("source_file", "row_id", "match_key", "pool"))
 
 
+def balanced_columns(run: ImportRun) -> DataFrame:
+    """A run's balanced rows with the area cell as landed. The run carries landed_area."""
+    area = F.col("landed_area").alias("area_name")
+    return run.balanced.select("source_file", "row_id", area, "match_key", "pool", "owner")
+
+
 def balance_pools(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each qualified row with its pool and balanced owner (null when unmatched)."""
-    return _all_files(spark, tables_dir, "area_name").balanced.select(
-        "source_file", "row_id", "area_name", "match_key", "pool", "owner"
-    )
+    return balanced_columns(_all_files(spark, tables_dir, "landed_area"))
 
 
 def split_matched(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -92,7 +96,8 @@ def split_applicant(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def unmatched_areas(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct raw area values per file that found no rule (null is a value)."""
-    return _all_files(spark, tables_dir, "area_name").unmatched.select("source_file", "area_name").distinct()
+    rows = _all_files(spark, tables_dir, "landed_area").unmatched
+    return rows.select("source_file", F.col("landed_area").alias("area_name")).distinct()
 
 
 # Reference SQL (DuckDB) of the jobs above, over views named after the landed tables.
@@ -115,7 +120,7 @@ FROM territories
 """
 
 ROUTE_TERRITORY_SQL = f"SELECT source_file, row_id, match_key, pool FROM ({_ALL})"
-BALANCE_POOLS_SQL = f"SELECT source_file, row_id, area_name, match_key, pool, owner FROM ({_ALL})"
+BALANCE_POOLS_SQL = f"SELECT source_file, row_id, landed_area AS area_name, match_key, pool, owner FROM ({_ALL})"
 SPLIT_MATCHED_SQL = f"SELECT source_file, row_id, pool IS NOT NULL AS matched FROM ({_ALL})"
 RECOMBINE_SQL = f"""
 SELECT source_file, row_id, owner,
@@ -128,4 +133,4 @@ FROM ({_ALL}) b LEFT JOIN owners o ON {sqltext.strip('b.owner')} = o.owner WHERE
 """
 DELIVERY_ORDER_SQL = f"SELECT source_file, row_id, is_shared, seq FROM ({_ALL}) WHERE pool IS NOT NULL"
 NUMBER_BATCHES_SQL = f"SELECT source_file, row_id, seq, seq // 100 AS batch_no FROM ({_ALL}) WHERE pool IS NOT NULL"
-UNMATCHED_AREAS_SQL = f"SELECT DISTINCT source_file, area_name FROM ({_ALL}) WHERE pool IS NULL"
+UNMATCHED_AREAS_SQL = f"SELECT DISTINCT source_file, landed_area AS area_name FROM ({_ALL}) WHERE pool IS NULL"

@@ -31,7 +31,8 @@ class ImportRun:
     conform applies the header defaults of conform_columns (needed by the lead layout).
     carry names the business columns later steps read; only those (with the key) go
     through the balancing shuffle, because its persisted result is not column-pruned.
-    None carries every column.
+    None carries every column. "landed_area" names the area cell as landed, before
+    missing-value words became null.
     """
 
     tables: Tables
@@ -41,7 +42,7 @@ class ImportRun:
     reference: str = DEFAULT_REFERENCE
     size: int = BATCH_SIZE
     carry: tuple[str, ...] | None = None
-    _cache: dict = field(default_factory=dict, repr=False)
+    _persisted: list = field(default_factory=list, repr=False)
 
     @cached_property
     def run_ts_col(self) -> Column:
@@ -54,7 +55,7 @@ class ImportRun:
     def rows(self) -> DataFrame:
         """Landed permit rows after header defaults and null tokens (replays still present)."""
         rows = landed_rows(self.tables.permits(), self.tables.workbooks(), self.valid_only, self.conform)
-        return with_null_tokens(rows)
+        return with_null_tokens(rows.withColumn("landed_area", F.col("area_name")))
 
     @cached_property
     def qualified(self) -> DataFrame:
@@ -66,8 +67,13 @@ class ImportRun:
         rows = self.qualified
         if self.carry is not None:
             wanted = set(self.carry) | {"area_name"}
-            rows = rows.select(*KEY_COLUMNS, *[c for c in BUSINESS_COLUMNS if c in wanted])
-        return assign_owners(route_territory(rows, self.tables.territories()))
+            rows = rows.select(*KEY_COLUMNS, *[c for c in [*BUSINESS_COLUMNS, "landed_area"] if c in wanted])
+        return assign_owners(route_territory(rows, self.tables.territories()), persisted=self._persisted)
+
+    def release(self) -> None:
+        """Free the balanced rows that the session keeps for this run."""
+        while self._persisted:
+            self._persisted.pop().unpersist()
 
     @cached_property
     def matched(self) -> DataFrame:

@@ -142,7 +142,7 @@ VALID_FILES = (
 
 # Distinct permit rows with null tokens applied to every business column.
 CLEAN_ROWS = (
-    "SELECT source_file, row_id, "
+    "SELECT source_file, row_id, area_name AS landed_area, "
     + ", ".join(f"{nt(c)} AS {c}" for c in BUSINESS_COLUMNS)
     + " FROM (SELECT DISTINCT * FROM permits)"
 )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadwright.operators.snapshots import STATE_COLUMNS, merge_state
-from leadwright.sources.workbooks import exists
+from leadwright.sources.files import exists
 
 SNAPSHOT_SCHEMA = (
     "id STRING, First_Name STRING, Last_Name STRING, Owner STRUCT<name: STRING, id: STRING>, "

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from support import data_dir, rows_of_spark
 from leadwright.plans import delivery, reports, routing
+from leadwright.plans.run import latest_arrival
 from leadwright.sources.tables import Tables, only_valid_files
 from leadwright.streaming import arrival, state
 
@@ -44,6 +45,17 @@ def test_import_on_arrival_resumes_and_ignores_replays(spark):
     assert rows_of_spark(got, cols) == rows_of_spark(want, cols)
 
 
+def test_outbox_on_arrival_equals_the_batch_outboxes(spark):
+    tables_dir = data_dir("sf0.001")
+    t = Tables(spark, tables_dir)
+    landing, out = tempfile.mkdtemp(prefix="landing-"), tempfile.mkdtemp(prefix="out-")
+    _land(spark, t.workbooks(), landing, "workbooks_a", 4)
+    run_ts = latest_arrival(t.workbooks())
+    got = arrival.outbox_on_arrival(spark, t, landing, out, run_ts, files_per_batch=1)
+    want = delivery.permit_outbox(spark, tables_dir).unionByName(delivery.lead_outbox(spark, tables_dir))
+    assert rows_of_spark(got, got.columns) == rows_of_spark(want, got.columns)
+
+
 def test_owner_totals_count_each_file_once(spark):
     tables_dir = data_dir("sf0.001")
     t = Tables(spark, tables_dir)

@@ -10,6 +10,7 @@ import os
 import tempfile
 import time
 
+import pytest
 from pyspark.sql import functions as F
 
 from support import data_dir, rows_of_spark
@@ -18,7 +19,8 @@ from leadwright.plans import delivery, pipeline
 from leadwright.schema import BUSINESS_COLUMNS, HEADER_OF, PERMIT_COLUMNS
 from leadwright.sources import workbooks as W
 from leadwright.sources import xlsx
-from leadwright.sources.tables import Tables, distinct_rows
+from leadwright.sources.files import write_bytes
+from leadwright.sources.tables import Tables, distinct_rows, only_valid_files
 
 
 def test_xlsx_keeps_text_exactly():
@@ -33,8 +35,8 @@ def test_xlsx_keeps_text_exactly():
 def test_read_workbooks_maps_headers_and_sheet(spark):
     folder = tempfile.mkdtemp(prefix="books-")
     header = ["S.No", "Area Name", "Dwelling Unit Info", "Nature of Development", "Mobile No."]
-    W.write_bytes(folder, "one.xlsx", xlsx.write_workbook("Sheet1", header, [["1", " Adyar ", "12", None, "555"], ["2", None, "", "mall", None]]))
-    W.write_bytes(folder, "two.xlsx", xlsx.write_workbook("Permits", ["Area Name"], [["T.Nagar"]]))
+    write_bytes(folder, "one.xlsx", xlsx.write_workbook("Sheet1", header, [["1", " Adyar ", "12", None, "555"], ["2", None, "", "mall", None]]))
+    write_bytes(folder, "two.xlsx", xlsx.write_workbook("Permits", ["Area Name"], [["T.Nagar"]]))
     books = spark.createDataFrame([("one.xlsx", None), ("two.xlsx", "Permits")], "source_file string, sheet_name string")
     got = W.read_workbooks(spark, folder, books).orderBy("source_file", "row_id").collect()
     assert [(r["source_file"], r["row_id"], r["area_name"], r["dwelling_info"], r["nature"], r["mobile"]) for r in got] == [
@@ -114,12 +116,70 @@ def test_pause_between_permit_bodies_of_a_file(spark):
     pending = spark.createDataFrame(bodies, "source_file string, target string, batch_no long, body string").withColumn(
         "attempt", F.lit(1)
     )
-    sent = D.send_bodies(pending, _made_up_sender([]), pause_s=0.3).collect()
+    sent = D.send_bodies(pending, _made_up_sender([]), tempfile.mkdtemp(prefix="answers-"), pause_s=0.3).collect()
     times = sorted(r["sent_at"].timestamp() for r in sent)
     assert len(times) == 4 and all(b - a >= 0.29 for a, b in zip(times, times[1:]))
     assert all(r["http_status"] == 201 for r in sent)
 
 
+def test_a_stopped_delivery_sends_only_the_rest(spark):
+    """A made-up CRM client whose process dies while it sends the sixth body."""
+    bodies = [("f", "permit_records", i, json.dumps({"data": [{"n": i}]})) for i in range(10)]
+    outbox = spark.createDataFrame(bodies, "source_file string, target string, batch_no long, body string")
+    folder = tempfile.mkdtemp(prefix="stopped-")
+    calls, responses = os.path.join(folder, "calls"), os.path.join(folder, "responses")
+
+    def sender(stops):
+        def send(target, body):
+            n = json.loads(body)["data"][0]["n"]
+            if stops and n == 5:
+                raise SystemExit("made-up stop")
+            with open(calls, "a") as log:
+                log.write(f"{n}\n")
+            return 201, "{}"
+
+        return send
+
+    with pytest.raises(Exception):
+        pipeline.deliver_outbox(spark, outbox, responses, sender(True), pause_s=0)
+    assert open(calls).read().split() == ["0", "1", "2", "3", "4"]
+    sent = pipeline.deliver_outbox(spark, outbox, responses, sender(False), pause_s=0)
+    assert sorted(r["batch_no"] for r in sent.collect()) == [5, 6, 7, 8, 9]
+    assert open(calls).read().split() == [str(n) for n in range(10)]
+    recorded = pipeline.read_responses(spark, responses)
+    assert recorded.count() == 10 and recorded.where("sent_at is null or http_status <> 201").count() == 0
+
+
+def test_pauses_of_different_files_overlap(spark):
+    bodies = [(f"f{f}", "permit_records", i, json.dumps({"data": [{}]})) for f in range(8) for i in range(4)]
+    pending = spark.createDataFrame(bodies, "source_file string, target string, batch_no long, body string")
+    answers = tempfile.mkdtemp(prefix="answers-")
+    sent = D.send_bodies(pending.withColumn("attempt", F.lit(1)), _made_up_sender([]), answers, pause_s=0.5, tasks=2).collect()
+    times = sorted(r["sent_at"] for r in sent)
+    assert len(times) == 32 and (times[-1] - times[0]).total_seconds() < 4
+
+
+def test_an_unreadable_workbook_does_not_stop_the_others(spark):
+    folder = tempfile.mkdtemp(prefix="books-")
+    good = xlsx.write_workbook("Sheet1", ["Area Name"], [["Adyar"]])
+    for name, data in {"good.xlsx": good, "cut.xlsx": good[:200], "text.xlsx": b"no workbook", "sheet.xlsx": good}.items():
+        write_bytes(folder, name, data)
+    books = spark.createDataFrame([("sheet.xlsx", "Missing"), ("good.xlsx", None)], "source_file string, sheet_name string")
+    assert [r["source_file"] for r in W.read_workbooks(spark, folder, books).collect()] == ["good.xlsx"]
+    bad = {r["source_file"]: r["error"] for r in W.unreadable_workbooks(spark, folder, books).collect()}
+    assert set(bad) == {"cut.xlsx", "text.xlsx", "sheet.xlsx"} and "Missing" in bad["sheet.xlsx"]
+
+
+def test_rerun_with_other_rules_replaces_the_splits_of_each_file(spark):
+    tables = Tables(spark, data_dir("sf0.001"))
+    out = tempfile.mkdtemp(prefix="splits-")
+    pipeline.write_splits_to(tables, out)
+    again = pipeline.write_splits_to(tables.with_frames(territories=tables.territories().where("false")), out)
+    n_rows = distinct_rows(only_valid_files(tables.permits(), tables.workbooks())).count()
+    assert again.agg(F.sum("n_rows")).first()[0] == n_rows
+    assert again.where("outcome = 'matched'").count() == 0
+
+
 def test_date_cells_read_as_text():
     """A workbook built here with date-styled numeric cells, as spreadsheet programs save them."""
     import io
