@@ -76,6 +76,8 @@ def _strings(marked: DataFrame, length: int) -> DataFrame:
         for batch, data, offsets in W.slices(batches, "text"):
             sums = W.prefix_sums(data)
             for i, (doc, spans) in enumerate(zip(batch.column("doc_id").to_pylist(), batch.column("open").to_pylist())):
+                if not spans:
+                    continue
                 at, size = (np.array([s[k] for s in spans], np.int64) for k in ("at", "size"))
                 places = np.repeat(at - np.cumsum(size) + size, size) + np.arange(size.sum())
                 starts = places + offsets[i]
@@ -84,7 +86,7 @@ def _strings(marked: DataFrame, length: int) -> DataFrame:
                     "at": places.astype(np.int32),
                 })
 
-    return marked.where(F.size("open") > 0).select("doc_id", "text", "open").mapInArrow(run, "doc_id long, string long, at int")
+    return marked.mapInArrow(run, "doc_id long, string long, at int")
 
 
 def drop_repeated_substrings(documents: DataFrame, length: int = LENGTH) -> DataFrame:
@@ -111,7 +113,8 @@ def drop_repeated_substrings(documents: DataFrame, length: int = LENGTH) -> Data
     marks = judged.where(repeated | (F.col("low") != F.col("high"))).groupBy(F.col("doc_id").alias("id")).agg(
         F.collect_list(F.when(repeated, span)).alias("closed"), F.collect_list(F.when(~repeated, span)).alias("open")
     )
-    marked = known.join(marks, F.col("doc_id") == F.col("id"))
+    # Read twice, always with the same columns and rows, so that Spark moves the texts once.
+    marked = documents.join(marks, F.col("doc_id") == F.col("id"), "left").select("doc_id", "text", "closed", "open")
     earlier = F.min("doc_id").over(Window.partitionBy("string"))
     strings = _strings(marked, length).withColumn("first", earlier).where("first < doc_id")
     places = strings.groupBy(F.col("doc_id").alias("id2")).agg(F.collect_list("at").alias("places"))
@@ -137,8 +140,7 @@ def drop_repeated_substrings(documents: DataFrame, length: int = LENGTH) -> Data
                 "n_spans": pa.array(n_spans, pa.int64()), "kept": pa.array(kept, pa.binary()),
             })
 
-    every = documents.join(marks.drop("open"), F.col("doc_id") == F.col("id"), "left").join(places, F.col("doc_id") == F.col("id2"), "left")
-    return every.select("doc_id", "text", "closed", "places").mapInArrow(
+    return marked.join(places, F.col("doc_id") == F.col("id2"), "left").mapInArrow(
         run, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"
     )
 
