@@ -81,11 +81,6 @@ def iso_date(c: Column | str) -> Column:
     return F.when(c.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(c, "yyyy-MM-dd"))
 
 
-def run_stamp(run_ts: Column, pattern: str) -> Column:
-    """Format the run time for names and placeholders."""
-    return F.date_format(run_ts, pattern)
-
-
 def utc_day(c: Column | str) -> Column:
     """The UTC date of a timestamp, whatever the session's time zone."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(_col(c)) / 86_400).cast("int"))

@@ -38,7 +38,3 @@ def qualify(rows: DataFrame, keywords: list[str] = QUALIFYING_KEYWORDS) -> DataF
 
 def qualified_rows(rows: DataFrame, keywords: list[str] = QUALIFYING_KEYWORDS) -> DataFrame:
     return rows.where(qualified(keywords=keywords))
-
-
-def rejected_rows(rows: DataFrame, keywords: list[str] = QUALIFYING_KEYWORDS) -> DataFrame:
-    return rows.where(~qualified(keywords=keywords))

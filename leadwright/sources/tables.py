@@ -87,12 +87,11 @@ def validate_input(workbooks: DataFrame) -> DataFrame:
 def file_profile(workbooks: DataFrame) -> DataFrame:
     """One small row per workbook: header validity and, per known column, whether its
     header is present. Computed once per file so rows only look up booleans."""
-    v = validate_input(workbooks.select("source_file", "headers"))
-    presence = workbooks.select(
+    return workbooks.select(
         "source_file",
+        (F.size(missing_headers("headers")) == 0).alias("_ok"),
         *[F.array_contains("headers", HEADER_OF[c]).alias(f"_has_{c}") for c in BUSINESS_COLUMNS],
     )
-    return v.select("source_file", F.col("ok").alias("_ok")).join(presence, "source_file")
 
 
 def valid_files(workbooks: DataFrame) -> DataFrame:
