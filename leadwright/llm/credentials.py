@@ -1,7 +1,8 @@
-"""Secret scans: pattern matches, judged by how many owners and documents share a value.
+"""Secret scans: pattern matches, judged by which owners have a value in which texts.
 
-A value that many owners carry is a copied example. One that a single owner has looks like
-a live credential. Values are compared by hash over the whole corpus.
+A value that several owners carry in texts of their own is a copied example. One that a
+single owner has looks like a live credential, however often its texts are copied. Values
+and texts are compared by hash over the whole corpus.
 """
 
 from __future__ import annotations
@@ -20,17 +21,13 @@ ASSIGN = re.compile(
 ASSIGN_WORDS = ("passw", "secret", "token", "api")
 ACCESS = re.compile(r"AKIA[A-Z0-9]{12,}")
 HEX = re.compile(r"[0-9a-f]{32,}")
-# Further formats, reported only where one owner alone has the value: prefixed service
-# tokens, signed web tokens and bearer credentials.
+# Further formats: prefixed service tokens, signed web tokens and bearer credentials.
 ISSUED = re.compile(
     r"\b(?:gh[pousr]_[A-Za-z0-9]{30,}|xox[abprs]-[A-Za-z0-9-]{20,}|AIza[A-Za-z0-9_-]{30,}"
     r"|eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}|[Bb]earer\x20+[A-Za-z0-9+/_.=-]{20,})"
 )
 ISSUED_MARKS = ("gh", "xox", "AIza", "eyJ", "earer ")
 KINDS = ("assign", "access", "hex", "issued")
-# A value is a copied example once so many owners, or documents, have it.
-MANY_OWNERS = 2
-MANY_DOCUMENTS = 10
 SPAN = "struct<kind: int, at: int, until: int, value: string>"
 
 
@@ -56,35 +53,37 @@ def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     names = ("kind", "at", "until", "value")
     for batch in batches:
         spans = [[dict(zip(names, s)) for s in find_spans(t.as_py())] for t in batch.column("text")]
-        yield pa.record_batch({"doc_id": batch.column("doc_id"), "owner": batch.column("owner"), "spans": pa.array(spans, kind)})
+        yield pa.record_batch({**{c: batch.column(c) for c in ("doc_id", "owner", "copy_of")}, "spans": pa.array(spans, kind)})
 
 
 def scan_secrets(documents: DataFrame, owner: str = "source") -> DataFrame:
     """Spans of likely secrets in each row of documents (doc_id, text and an owner column).
 
     Each span has its kind, start and end in code points, the hash of its value, how many
-    owners and documents share the value, and `live`: whether so few do that it looks like
-    a real credential. Kinds 0 to 2 are always reported, kind 3 only where live. A null or
-    empty text has no spans. A null owner counts as one owner.
+    owners and different texts have the value, and `live`: whether it looks like a real
+    credential, as one owner has every text that holds it. Other owners then have only
+    copies of those texts. A null or empty text has no spans. A null owner counts as one
+    owner.
     """
-    found = documents.select("doc_id", F.coalesce(F.col(owner).cast("string"), F.lit("")).alias("owner"), "text")
+    found = documents.select(
+        "doc_id", F.coalesce(F.col(owner).cast("string"), F.lit("")).alias("owner"), F.xxhash64("text").alias("copy_of"), "text"
+    )
     # The scan is written once: both the corpus-wide counts and the result read it.
-    scanned = found.mapInArrow(_scan, f"doc_id long, owner string, spans array<{SPAN}>").withColumn(
+    scanned = found.mapInArrow(_scan, f"doc_id long, owner string, copy_of long, spans array<{SPAN}>").withColumn(
         "row", F.monotonically_increasing_id()
     ).checkpoint()
-    spans = scanned.select("row", "doc_id", "owner", F.inline("spans"))
-    # Distinct documents per owner first: a copied value then has one row per owner.
-    by_owner = spans.groupBy("value", "owner").agg(F.count_distinct("doc_id").alias("documents"))
-    shared = by_owner.groupBy("value").agg(
-        F.count(F.lit(1)).alias("owners"), F.sum("documents").alias("documents")
+    spans = scanned.select("row", "owner", "copy_of", F.inline("spans"))
+    held = spans.select("value", "owner", "copy_of").distinct()
+    owners = held.groupBy("value", "owner").agg(F.count(F.lit(1)).alias("own")).groupBy("value").agg(
+        F.count(F.lit(1)).alias("owners"), F.max("own").alias("most")
     )
-    live = (F.col("owners") < MANY_OWNERS) & (F.col("documents") < MANY_DOCUMENTS)
-    judged = spans.join(shared, "value").withColumn("live", live).where("kind < 3 or live")
+    texts = held.groupBy("value").agg(F.count_distinct("copy_of").alias("texts"))
+    judged = spans.join(owners.join(texts, "value"), "value").withColumn("live", F.col("most") == F.col("texts"))
     per_row = judged.groupBy("row").agg(
-        F.array_sort(F.collect_list(F.struct("at", "kind", "until", "value", "owners", "documents", "live"))).alias("found")
+        F.array_sort(F.collect_list(F.struct("at", "kind", "until", "value", "owners", "texts", "live"))).alias("found")
     )
     return scanned.select("row", "doc_id").join(per_row, "row", "left").select(
-        "doc_id", F.coalesce("found", F.expr("cast(array() as array<struct<at: int, kind: int, until: int, value: string, owners: bigint, documents: bigint, live: boolean>>)")).alias("found")
+        "doc_id", F.coalesce("found", F.expr("cast(array() as array<struct<at: int, kind: int, until: int, value: string, owners: bigint, texts: bigint, live: boolean>>)")).alias("found")
     )
 
 

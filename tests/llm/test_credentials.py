@@ -28,7 +28,17 @@ def test_ownership_separates_copied_values(spark):
     got = scan_secrets(spark.createDataFrame(rows, "doc_id long, source string, text string, owner long"))
     found = sorted((r.doc_id, [(s.kind, s.owners, s.live) for s in r.found]) for r in got.collect())
     assert found == [(1, [(3, 1, True)]), (2, [(0, 2, False), (2, 1, True)]), (3, [(0, 2, False)]), (4, []), (5, []), (5, [])]
-    # The same issued token with a second owner is an example, so it is not reported.
+    # The same issued token in another owner's own text is an example, and is still reported.
     more = spark.createDataFrame([*rows, (6, "b", ISSUED, 0)], "doc_id long, source string, text string, owner long")
-    assert {r.doc_id: len(r.found) for r in scan_secrets(more).collect()}[1] == 0
+    assert {r.doc_id: [(s.kind, s.owners, s.live) for s in r.found] for r in scan_secrets(more).collect()}[1] == [(3, 2, False)]
     assert scan_secrets(more.limit(0)).count() == 0
+
+
+def test_copies_of_a_text_leave_a_value_live(spark):
+    copied = [(i, source, f"x {ISSUED} y") for i, source in enumerate("abc")]
+    many = [(10 + i, "a", f"{i} secret=only-one-owner") for i in range(12)]
+    # One owner's further text with the token does not make an example of it either.
+    got = scan_secrets(spark.createDataFrame([*copied, (3, "b", ISSUED), *many], "doc_id long, source string, text string"))
+    found = {r.doc_id: [(s.kind, s.owners, s.texts, s.live) for s in r.found] for r in got.collect()}
+    assert all(found[i] == [(3, 3, 2, True)] for i in range(4))
+    assert all(found[10 + i] == [(0, 1, 12, True)] for i in range(12))
