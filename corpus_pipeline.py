@@ -12,10 +12,13 @@ from pyspark.sql import functions as F
 from leadwright.llm.decontaminate import find_contamination
 from leadwright.llm.language import keep_known_languages
 from leadwright.llm.lines import drop_repeated_lines
-from leadwright.llm.ngram_join import similar_documents
+from leadwright.llm.ngram_join import Similarity, similar_documents
 from leadwright.llm.pieces import encode_texts, read_model
 from leadwright.session import new_run_dir
 
+# Near copies share this part of their five-word shingles, in per cent.
+NEAR_COPIES = Similarity(5, 80)
+
 
 def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     return docs.join(dropped.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
@@ -34,7 +37,7 @@ def new_lines(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Keep the first document of each group of near copies."""
-    return _without(docs, similar_documents(docs).where("component_id <> doc_id"))
+    return _without(docs, similar_documents(docs, NEAR_COPIES).where("component_id <> doc_id"))
 
 
 def no_benchmarks(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:

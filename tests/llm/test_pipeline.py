@@ -25,3 +25,12 @@ def test_stages(spark, folder):
 def test_run(spark):
     got = corpus_pipeline.run(spark, data_dir("sf0.001"))
     assert got.count() == got.select("doc_id").distinct().count() > 100
+
+
+def test_near_copies_share_four_fifths_of_their_shingles(spark):
+    # Of five-word shingles the first two share 41 of 51 (80 %), of four-word ones 43 of 51 (84 %).
+    words = [f"w{i}" for i in range(50)]
+    texts = [words, [*words[:25], "other", *words[26:]], [*words[:15], "other", *words[16:35], "more", *words[36:]]]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    left = corpus_pipeline.one_of_each_group(spark, docs, "")
+    assert sorted(r.doc_id for r in left.collect()) == [0, 2]
