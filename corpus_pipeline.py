@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadwright.llm.decontaminate import find_contamination
+from leadwright.llm.decontaminate import WINDOW, count_words, find_contamination, text_words
 from leadwright.llm.language import keep_known_languages
 from leadwright.llm.lines import drop_repeated_lines
 from leadwright.llm.ngram_join import Similarity, similar_documents
@@ -41,8 +41,11 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, tables: str) -> Data
 
 
 def no_benchmarks(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Drop documents that hold a passage of the benchmark."""
-    benchmark = spark.read.parquet(f"{tables}/benchmark.parquet")
+    """Drop documents that hold a passage of the benchmark.
+
+    Items shorter than a passage are left out: a few common words are no sign of a leak.
+    """
+    benchmark = spark.read.parquet(f"{tables}/benchmark.parquet").where(count_words(text_words(F.col("text"))) >= WINDOW)
     return _without(docs, find_contamination(docs, benchmark).where("n_hit > 0"))
 
 

@@ -34,3 +34,12 @@ def test_near_copies_share_four_fifths_of_their_shingles(spark):
     docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
     left = corpus_pipeline.one_of_each_group(spark, docs, "")
     assert sorted(r.doc_id for r in left.collect()) == [0, 2]
+
+
+def test_short_benchmark_items_drop_nothing(spark, tmp_path):
+    passage = "one two three four five six seven eight nine ten"
+    items = [(1, "the"), (2, " ".join(passage.split()[:9])), (3, passage)]
+    spark.createDataFrame(items, "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    docs = spark.createDataFrame([(1, "the cat"), (2, f"{items[1][1]} and"), (3, f"so {passage}.")], "doc_id long, text string")
+    left = corpus_pipeline.no_benchmarks(spark, docs, str(tmp_path))
+    assert sorted(r.doc_id for r in left.collect()) == [1, 2]
