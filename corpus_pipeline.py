@@ -36,8 +36,12 @@ def new_lines(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Keep the first document of each group of near copies."""
-    return _without(docs, similar_documents(docs, NEAR_COPIES).where("component_id <> doc_id"))
+    """Keep the first document of each group of near copies, and one row of each id and text.
+
+    Documents without an id are not compared with others. Of those with equal texts one stays.
+    """
+    kept = _without(docs, similar_documents(docs, NEAR_COPIES).where("component_id <> doc_id"))
+    return kept.dropDuplicates(["doc_id", "text"])
 
 
 def no_benchmarks(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:

@@ -43,3 +43,9 @@ def test_short_benchmark_items_drop_nothing(spark, tmp_path):
     docs = spark.createDataFrame([(1, "the cat"), (2, f"{items[1][1]} and"), (3, f"so {passage}.")], "doc_id long, text string")
     left = corpus_pipeline.no_benchmarks(spark, docs, str(tmp_path))
     assert sorted(r.doc_id for r in left.collect()) == [1, 2]
+
+
+def test_repeated_rows_stay_once(spark):
+    rows = [(1, "a b c d e f"), (1, "a b c d e f"), (2, "g h i j k l"), (None, "m n o p q r"), (None, "m n o p q r"), (None, "g h i j k l")]
+    left = corpus_pipeline.one_of_each_group(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
+    assert sorted(map(tuple, left.collect()), key=repr) == sorted({*rows}, key=repr)
