@@ -9,18 +9,12 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from leadwright.operators.joins import checked_broadcast
-
 SHINGLE = 5
 # Hashes kept of each text. The error of a likeness is at most about 0.5 / sqrt(HASHES).
 HASHES = 128
-# Documents whose ids share all but their lowest bits are put side by side in one task.
-BLOCK_BITS = 9
-# Blocks that begin or follow irregularly are shipped to every task up to so many (16 bytes each).
-MAX_IRREGULAR = 1_000_000
 SPACE = "\x20\x09\x0a\x0b\x0c\x0d"
 
 
@@ -101,61 +95,6 @@ def as_text(a: Column) -> Column:
     return F.array_join(F.transform(a, lambda h: F.lpad(F.hex(h), 16, "0")), "")
 
 
-def _id_before(ids: DataFrame) -> DataFrame:
-    """(id, before) for different ids: the next smaller one, and the largest for the smallest."""
-    # Written once, as a second sampling could draw other borders between the parts.
-    placed = ids.repartitionByRange("id").select("id", F.spark_partition_id().alias("part")).checkpoint()
-    # One row for each part.
-    ends = placed.groupBy("part").agg(F.max("id").alias("last"))
-    in_order, every = Window.orderBy("part"), Window.partitionBy()
-    borders = ends.select("part", F.coalesce(F.lag("last").over(in_order), F.max("last").over(every)).alias("border"))
-    inside = placed.withColumn("before", F.lag("id").over(Window.partitionBy("part").orderBy("id")))
-    return inside.join(borders, "part").select("id", F.coalesce("before", "border").alias("before"))
-
-
-def with_next(documents: DataFrame, columns: list[str]) -> DataFrame:
-    """Add next_<column> of the document with the next larger doc_id; the first follows the last.
-
-    Rows are moved once. Those that share a doc_id follow one another by a hash of their text.
-    A row without an id has no next document and is none.
-    """
-    block = F.shiftright("doc_id", BLOCK_BITS)
-    # The first document of each block also goes to the end of the block before it. Where ids
-    # have no gaps, an id tells so by itself; only the others are looked up.
-    expected = F.when(F.shiftleft(block, BLOCK_BITS) == F.col("doc_id"), block - 1)
-    firsts = documents.where("doc_id is not null").groupBy(block.alias("b")).agg(F.min("doc_id").alias("doc_id"))
-    ends = _id_before(firsts.select(F.col("doc_id").alias("id"))).select(
-        F.col("id").alias("doc_id"), F.shiftright("before", BLOCK_BITS).alias("end_of")
-    )
-    irregular = checked_broadcast(ends.where(~F.col("end_of").eqNullSafe(expected)), MAX_IRREGULAR)
-    own = F.struct(F.lit(False).alias("copy"), F.coalesce(block, F.xxhash64("text")).alias("block"))
-    extra = F.struct(F.lit(True).alias("copy"), F.coalesce("end_of", expected).alias("block"))
-    placed = documents.join(irregular, "doc_id", "left").select(
-        *documents.columns, F.inline(F.filter(F.array(own, extra), lambda at: at["block"].isNotNull()))
-    )
-    order = Window.partitionBy("block").orderBy("copy", F.col("doc_id").asc_nulls_first(), F.xxhash64("text"))
-    following = [F.when(F.col("doc_id").isNotNull(), F.lead(c).over(order)).alias(f"next_{c}") for c in columns]
-    return placed.select("copy", *documents.columns, *following).where("not copy").drop("copy")
-
-
-def fingerprints_of_documents(spark: SparkSession, tables: str) -> DataFrame:
-    """Fingerprint of every document and of a changed copy of it, with how alike they are.
-
-    The copy's last quarter is replaced by the beginning of the next document. near_edited
-    compares the document with its copy, near_next with the next document.
-    """
-    documents = spark.read.parquet(f"{tables}/documents.parquet").select(
-        "doc_id", F.coalesce("text", F.lit("")).alias("text")
-    )
-    pairs = with_next(documents.withColumn("own", fingerprint(F.col("text"))), ["text", "own"])
-    quarter = F.floor(F.length("text") / 4).cast("int")
-    edited = F.concat(
-        F.substring("text", F.lit(1), F.length("text") - quarter),
-        F.coalesce(F.substring("next_text", F.lit(1), quarter), F.lit("")),
-    )
-    changed = pairs.select("doc_id", F.length("text").cast("long").alias("n_chars"), "own", "next_own", edited.alias("edited"))
-    return changed.withColumn("other", fingerprint(F.col("edited"))).select(
-        "doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"),
-        as_text(F.col("own")).alias("fingerprint"), as_text(F.col("other")).alias("edited_fingerprint"),
-        likeness(F.col("own"), F.col("other")).alias("near_edited"), likeness(F.col("own"), F.col("next_own")).alias("near_next"),
-    )
+def fingerprint_rows(rows: DataFrame, text: str = "text", column: str = "fingerprint", hashes: int = HASHES) -> DataFrame:
+    """rows with the fingerprint of their text in one more column."""
+    return rows.withColumn(column, fingerprint(F.col(text), hashes))
