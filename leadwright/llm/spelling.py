@@ -6,7 +6,8 @@ another. So a trie over the counts, group by group, is searched depth-first with
 and one deficit to spend, and only the words at the leaves it reaches are compared.
 
 The upper levels of the trie are dealt out: each task holds the words below one path, and
-every word visits the paths that it can reach.
+every word visits the paths that it can reach. Of two paths, only the words of one visit the
+other, so each pair is found once.
 """
 
 from __future__ import annotations
@@ -21,11 +22,15 @@ from pyspark.sql import functions as F
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 BETWEEN = "[^A-Za-zÀ-ÿ]+"
-# A letter's group is its code point modulo GROUPS. A path packs one count in PATH_BITS bits.
-GROUPS = 12
-PATH_BITS = 5
-# Words below one dealt path. The depth of the paths follows from it and the vocabulary.
-PATH_WORDS = 8_000
+# These letters, frequent in European languages, have a group each. All others share the rest.
+OWN_GROUP = "entaiohrsludc"
+GROUPS = 20
+# Counts are packed into one number, the first group highest, each modulo 1 << COUNT_BITS.
+COUNT_BITS = 3
+# Words below one dealt path. The depth of the paths follows from it and the vocabulary, up to
+# MAX_DEPTH, at which a word visits about 50 paths.
+PATH_WORDS = 32_000
+MAX_DEPTH = 10
 # Pairs found at a time, and letters compared at a time.
 BLOCK_PAIRS = 1 << 19
 BLOCK_LETTERS = 1 << 21
@@ -58,12 +63,15 @@ class _Words:
         self.codes = np.frombuffer("".join(words).encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.int64)
         self.length = np.fromiter(map(len, words), np.int64, len(words))
         self.start = np.cumsum(self.length) - self.length
+        group = len(OWN_GROUP) + self.codes % (GROUPS - len(OWN_GROUP))
+        for i, letter in enumerate(OWN_GROUP):
+            group[self.codes == ord(letter)] = i
         owner = np.repeat(np.arange(len(words)), self.length)
-        # The first and the last two code points of each word that has them.
-        twos = np.append(self.codes, [0, 0])
-        twos = twos[:-1] << 32 | twos[1:]
-        self.front, self.back = twos[self.start], twos[np.maximum(self.start + self.length - 2, 0)]
-        self.groups = np.bincount(owner * GROUPS + self.codes % GROUPS, minlength=len(words) * GROUPS).reshape(-1, GROUPS)
+        self.counts = np.bincount(owner * GROUPS + group, minlength=len(words) * GROUPS).reshape(-1, GROUPS)
+        # The first and the last three code points, as one number each.
+        padded = np.append(self.codes, [0, 0])
+        threes = padded[:-2] << 42 | padded[1:-1] << 21 | padded[2:]
+        self.front, self.back = threes[self.start], threes[np.maximum(self.start + self.length - 3, 0)]
 
     def letters(self, which: np.ndarray, first: np.ndarray | int, width: int) -> np.ndarray:
         """width code points of each word from position first on, whatever follows its end."""
@@ -100,112 +108,119 @@ def _one_edit(words: _Words, shorter: np.ndarray, longer: np.ndarray) -> np.ndar
     return np.where(more == 1, last < ahead, (more == 0) & (last == ahead))
 
 
+def _packed(counts: np.ndarray) -> np.ndarray:
+    """Each row of letter-group counts as one number, the first count in the highest bits."""
+    shifts = COUNT_BITS * np.arange(counts.shape[1])[::-1]
+    return ((counts % (1 << COUNT_BITS)) << shifts).sum(axis=1)
+
+
 def _reached(homes: np.ndarray, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """(query, home) for all rows of letter-group counts within one surplus and one deficit.
+    """(query, home) for all packed counts within one surplus and one deficit.
 
-    homes has different rows in order. Its rows form a trie: a node of one level is the rank
-    of its parent and count among all of that level.
+    homes has different numbers in order. They form a trie: the node of a number on each level
+    is its upper bits. All queries go down together, depth-first over the ways to spend both.
     """
-    size = int(max(homes.max(initial=0), queries.max(initial=0))) + 3
-    levels, node = [], np.zeros(len(homes), np.int64)
-    for group in range(GROUPS):
-        keys, node = np.unique(node * size + homes[:, group] + 1, return_inverse=True)
-        levels.append(keys)
-    found = []
+    shifts = [COUNT_BITS * (GROUPS - 1 - group) for group in range(GROUPS)]
+    levels = [np.unique(homes >> shift) for shift in shifts]
+    found = [(np.zeros(0, np.int64), np.zeros(0, np.int64))]
 
     def descend(group: int, query: np.ndarray, node: np.ndarray, surplus: int, deficit: int) -> None:
         if group == GROUPS:
-            found.append((query, node))
+            found.append((query, np.searchsorted(homes, node)))
             return
-        keys = levels[group]
+        keys, count = levels[group], queries[query] >> shifts[group]
         for step in range(-deficit, surplus + 1):
-            wanted = node * size + queries[query, group] + 1 + step
-            at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-            hit = keys[at] == wanted
+            child = node << COUNT_BITS | (count + step) % (1 << COUNT_BITS)
+            hit = keys[np.minimum(np.searchsorted(keys, child), len(keys) - 1)] == child
             if hit.any():
-                descend(group + 1, query[hit], at[hit], surplus - (step > 0), deficit - (step < 0))
+                descend(group + 1, query[hit], child[hit], surplus - (step > 0), deficit - (step < 0))
 
     descend(0, np.arange(len(queries)), np.zeros(len(queries), np.int64), 1, 1)
-    none = np.zeros(0, np.int64)
-    return np.concatenate([none, *[q for q, _ in found]]), np.concatenate([none, *[h for _, h in found]])
+    return np.concatenate([q for q, _ in found]), np.concatenate([h for _, h in found])
 
 
-def _near_words(rows: pa.Table) -> pa.Table:
-    """For each word that visits a path: its near words there, and the most frequent of them."""
-    rows = rows.sort_by("word")
-    texts, n = rows["word"].combine_chunks(), rows["n"].to_numpy()
-    words, home = _Words(texts.to_pylist()), np.flatnonzero(rows["home"].to_numpy())
-    near, best = np.zeros(len(rows), np.int64), np.full(len(rows), -1)
-    if len(home):
-        home_groups, home_of = np.unique(words.groups[home], axis=0, return_inverse=True)
-        query_groups, query_of = np.unique(words.groups, axis=0, return_inverse=True)
-        by_home, by_query = home[np.argsort(home_of, kind="stable")], np.argsort(query_of, kind="stable")
-        n_home, n_query = np.bincount(home_of.ravel()), np.bincount(query_of.ravel())
-        first_home, first_query = np.cumsum(n_home) - n_home, np.cumsum(n_query) - n_query
-        query, leaf = _reached(home_groups, query_groups)
-        # One entry for each word that reaches a leaf, then blocks of pairs with the leaf's words.
-        each = n_query[query]
-        word = by_query[np.repeat(first_query[query] - np.cumsum(each) + each, each) + np.arange(each.sum())]
-        leaf = np.repeat(leaf, each)
-        until = np.cumsum(n_home[leaf])
-        cuts = np.searchsorted(until, np.arange(0, until[-1] if len(until) else 0, BLOCK_PAIRS), "right")
-        for a, b in itertools.pairwise([*np.unique(cuts), len(leaf)]):
-            many = n_home[leaf[a:b]]
-            left = np.repeat(word[a:b], many)
-            right = by_home[np.repeat(first_home[leaf[a:b]] - np.cumsum(many) + many, many) + np.arange(many.sum())]
-            same = _may_match(words, left, right)
-            left, right = left[same], right[same]
-            same = one_edit(words, left, right)
-            left, right = left[same], right[same]
-            near += np.bincount(left, minlength=len(near))
-            # Words are in order, so the first of the most frequent ones is the smallest.
-            order = np.lexsort((right, -n[right], left))
-            top = order[np.unique(left[order], return_index=True)[1]]
-            word_at, form_at = left[top], right[top]
-            old = best[word_at]
-            better = (old < 0) | (n[form_at] > n[old]) | ((n[form_at] == n[old]) & (form_at < old))
-            best[word_at[better]] = form_at[better]
-    seen = np.flatnonzero(near)
-    return pa.table({"word": texts.take(pa.array(seen)), "near": near[seen], "top_n": n[best[seen]], "top": texts.take(pa.array(best[seen]))})
+def _members(first: np.ndarray, n: np.ndarray) -> np.ndarray:
+    """first, first + 1 and so on, n places for each entry, one entry after the other."""
+    return np.repeat(first - np.cumsum(n) + n, n) + np.arange(n.sum())
+
 
+def _may_match(words: _Words, home: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """False for pairs that come the other way round too, or that differ at both ends.
 
-def _may_match(words: _Words, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """False for pairs that differ at both ends, which one edit can't do to longer words."""
-    short = np.minimum(words.length[a], words.length[b]) < 4
-    return short | (words.front[a] == words.front[b]) | (words.back[a] == words.back[b])
+    One edit can't change both the first and the last three letters of longer words.
+    """
+    ends = (words.front[a] == words.front[b]) | (words.back[a] == words.back[b])
+    return (ends | (words.length[a] < 7)) & (~home[a] | (a < b))
 
 
-def _paths(groups: np.ndarray, depth: int) -> np.ndarray:
-    """The first counts of each word packed into one number; deeper levels fill higher bits."""
-    return ((groups[:, :depth] % (1 << PATH_BITS)) << (PATH_BITS * np.arange(depth))).sum(axis=1)
+def _near_words(rows: pa.Table) -> pa.Table:
+    """Near words found on one path, for both words of each pair: how many, and the most frequent."""
+    rows = rows.sort_by("word")
+    texts, n, home = rows["word"].combine_chunks(), rows["n"].to_numpy(), rows["home"].to_numpy()
+    words, at_home = _Words(texts.to_pylist()), np.flatnonzero(home)
+    near, best = np.zeros(len(n), np.int64), np.full(len(n), -1)
+    packed = _packed(words.counts)
+    homes, home_of = np.unique(packed[at_home], return_inverse=True)
+    queries, query_of = np.unique(packed, return_inverse=True)
+    by_home, by_query = at_home[np.argsort(home_of, kind="stable")], np.argsort(query_of, kind="stable")
+    n_home, n_query = np.bincount(home_of, minlength=1), np.bincount(query_of)
+    first_home, first_query = np.cumsum(n_home) - n_home, np.cumsum(n_query) - n_query
+    query, leaf = _reached(homes, queries) if len(homes) else (query_of[:0], home_of[:0])
+    # One entry for each word that reaches a leaf, then blocks of pairs with the leaf's words.
+    word, leaf = by_query[_members(first_query[query], n_query[query])], np.repeat(leaf, n_query[query])
+    pairs = np.cumsum(n_home[leaf])
+    cuts = np.searchsorted(pairs, np.arange(BLOCK_PAIRS, pairs[-1] if len(pairs) else 0, BLOCK_PAIRS))
+    for a, b in itertools.pairwise(np.unique([0, *cuts, len(leaf)])):
+        left = np.repeat(word[a:b], n_home[leaf[a:b]])
+        right = by_home[_members(first_home[leaf[a:b]], n_home[leaf[a:b]])]
+        same = _may_match(words, home, left, right)
+        left, right = left[same], right[same]
+        same = one_edit(words, left, right)
+        left, right = np.concatenate([left[same], right[same]]), np.concatenate([right[same], left[same]])
+        near += np.bincount(left, minlength=len(near))
+        # Words are in order, so the first of the most frequent ones is the smallest.
+        order = np.lexsort((right, -n[right], left))
+        top = order[np.unique(left[order], return_index=True)[1]]
+        to, form = left[top], right[top]
+        old = best[to]
+        better = (old < 0) | (n[form] > n[old]) | ((n[form] == n[old]) & (form < old))
+        best[to[better]] = form[better]
+    seen = np.flatnonzero(near)
+    return pa.table({"word": texts.take(pa.array(seen)), "near": near[seen], "top_n": n[best[seen]], "top": texts.take(pa.array(best[seen]))})
 
 
 def _visits(batches: Iterator[pa.RecordBatch], depth: int) -> Iterator[pa.RecordBatch]:
-    """Each word under its own path and every other within one surplus and one deficit."""
-    steps = [s for s in itertools.product((0, 1, -1), repeat=depth) if s.count(1) <= 1 and s.count(-1) <= 1]
+    """Each word under its own path, and under each path that is one surplus or deficit away.
+
+    Of a step and its opposite only the one that begins with a surplus is taken.
+    """
+    steps = [
+        s for s in itertools.product((0, 1, -1), repeat=depth)
+        if s.count(1) <= 1 and s.count(-1) <= 1 and next((x for x in s if x), 1) > 0
+    ]
     for batch in batches:
-        groups = _Words(batch.column("word").to_pylist()).groups
+        counts = _Words(batch.column("word").to_pylist()).counts[:, :depth]
         for step in steps:
-            there = groups[:, :depth] + np.array(step, np.int64)
+            there = counts + np.array(step, np.int64)
             possible = np.flatnonzero((there >= 0).all(axis=1))
             rows = batch.take(pa.array(possible))
             home = np.full(len(possible), not any(step))
-            yield pa.record_batch({"path": _paths(there[possible], depth), "home": home, "word": rows.column("word"), "n": rows.column("n")})
+            yield pa.record_batch({"path": _packed(there[possible]), "home": home, "word": rows.column("word"), "n": rows.column("n")})
 
 
 def _path_depth(words: DataFrame, path_words: int) -> int:
     """The least depth at which no path has more than path_words words, or the deepest."""
     def paths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            groups = _Words(batch.column("word").to_pylist()).groups
-            for depth in range(1, GROUPS + 1):
-                path, n = np.unique(_paths(groups, depth), return_counts=True)
+            counts = _Words(batch.column("word").to_pylist()).counts
+            for depth in range(1, MAX_DEPTH + 1):
+                path, n = np.unique(_packed(counts[:, :depth]), return_counts=True)
                 yield pa.record_batch({"depth": np.full(len(path), depth), "path": path, "n": n})
 
     largest = words.select("word").mapInArrow(paths, "depth long, path long, n long").groupBy("depth", "path").agg(
         F.sum("n").alias("n")
     ).groupBy("depth").agg(F.max("n").alias("n")).collect()
-    return min([r.depth for r in largest if r.n <= path_words], default=GROUPS)
+    return min([r.depth for r in largest if r.n <= path_words], default=MAX_DEPTH)
 
 
 def _follow(forms: DataFrame) -> DataFrame:
