@@ -8,12 +8,13 @@ partially on the map side instead of sorting a hot key inside one task.
 from __future__ import annotations
 
 import datetime as dt
-import hashlib
 import json
 import time
+import uuid
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -28,7 +29,7 @@ from pyspark.sql.types import (
 
 from leadwright.operators.layouts import LEAD_FIELDS, PERMIT_RECORD_FIELDS
 from leadwright.schema import LEAD_TARGET, LEAD_TRIGGERS, PERMIT_TARGET, PERMIT_TRIGGERS
-from leadwright.sources.files import read_bytes, write_bytes
+from leadwright.sources.files import line_log, read_lines
 
 OUTBOX_KEY = ["source_file", "target", "batch_no"]
 RESPONSE_KEY = OUTBOX_KEY + ["attempt"]
@@ -237,14 +238,47 @@ def pending_bodies(outbox: DataFrame, responses: DataFrame | None) -> DataFrame:
     )
 
 
+BODY_ROWS = ["source_file", "target", "batch_no", "row_ids"]
+
+
+def open_bodies(outbox: DataFrame, numbered: DataFrame, responses: DataFrame) -> DataFrame:
+    """The outbox without the records of rows that were accepted before, under lasting numbers.
+
+    numbered (BODY_ROWS) tells which rows each body so far held, and responses how they were
+    answered. Rules may have changed since, so that rows moved to other bodies: records are
+    known by their row. A body with the rows of an earlier one keeps that number. Any other
+    gets a new one, after all numbers that its file and target have had.
+    """
+    lane = ["source_file", "target"]
+    accepted = responses.where("http_status = 201").select(*OUTBOX_KEY).distinct()
+    done = numbered.join(accepted, OUTBOX_KEY).select(*lane, F.explode("row_ids").alias("row_id")).distinct()
+    records = outbox.select(*OUTBOX_KEY, F.posexplode("row_ids").alias("at", "row_id"))
+    left = records.join(done, [*lane, "row_id"], "left_anti").groupBy(*OUTBOX_KEY).agg(F.sort_array(F.collect_list("at")).alias("left"))
+    # A record's text is taken over as it stands.
+    parsed = F.from_json("body", "data array<string>, trigger array<string>")
+    kept = F.transform("left", lambda at: F.get(parsed["data"], at))
+    rest = F.concat(F.lit('{"data":['), F.array_join(kept, ","), F.lit('],"trigger":'), F.to_json(parsed["trigger"]), F.lit("}"))
+    bodies = outbox.join(left, OUTBOX_KEY).select(
+        *OUTBOX_KEY, F.size("left").cast("long").alias("n_records"),
+        F.transform("left", lambda at: F.get("row_ids", at)).alias("row_ids"),
+        F.when(F.size("left") == F.col("n_records"), F.col("body")).otherwise(rest).alias("body"),
+    )
+    known = numbered.groupBy(*lane, "row_ids").agg(F.max("batch_no").alias("_known"))
+    last = numbered.groupBy(*lane).agg(F.max("batch_no").alias("_last"))
+    number = F.coalesce("_known", F.col("_last") + 1 + F.col("batch_no"), "batch_no")
+    return bodies.join(known, [*lane, "row_ids"], "left").join(last, lane, "left").select(
+        *lane, number.alias("batch_no"), "n_records", "row_ids", "body"
+    )
+
+
 def send_bodies(
     pending: DataFrame, send: Sender, answers_dir: str, pause_s: float = 1.0, tasks: int | None = None
 ) -> DataFrame:
     """Send each pending body once and return one response row per send.
 
-    Every answer is stored as its own small file under answers_dir before the next body
-    goes out. A task that runs again finds the answers of its first run there and sends
-    only the rest, so at most the body under way when a task died is sent twice.
+    Each task keeps one log under answers_dir and stores every answer in it before the next
+    body goes out. A task that runs again reads the logs of its earlier runs and sends only
+    the rest, so at most the body under way when a task died is sent twice.
     The permit bodies of one file go through one task with pause_s between them; a task
     takes its files in turns, so their pauses overlap. Lead bodies spread over all tasks
     (by default as many as the session's shuffle partitions). An exception counts as a
@@ -253,22 +287,23 @@ def send_bodies(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last_permit: dict[str, float] = {}
-        for batch in batches:
-            out = []
-            for r in batch.to_pylist():
-                name = _answer_name(r)
-                answer = read_bytes(answers_dir, name)
-                if answer is None:
-                    permit = r["target"] == PERMIT_TARGET
-                    if permit and r["source_file"] in last_permit:
-                        time.sleep(max(0.0, last_permit[r["source_file"]] + pause_s - time.monotonic()))
-                    answer = _send_one(r, send)
-                    write_bytes(answers_dir, name, answer)
-                    if permit:
-                        last_permit[r["source_file"]] = time.monotonic()
-                row = json.loads(answer)
-                out.append({**row, "sent_at": dt.datetime.fromisoformat(row["sent_at"])})
-            yield pa.RecordBatch.from_pylist(out, schema=_ARROW_RESPONSE)
+        lane = f"lane-{TaskContext.get().partitionId():06d}-"
+        answered = {_body_key(row): row for row in map(json.loads, read_lines(answers_dir, lane))}
+        with line_log(answers_dir, f"{lane}{uuid.uuid4().hex}.json") as store:
+            for batch in batches:
+                out = []
+                for r in batch.to_pylist():
+                    row = answered.get(_body_key(r))
+                    if row is None:
+                        permit = r["target"] == PERMIT_TARGET
+                        if permit and r["source_file"] in last_permit:
+                            time.sleep(max(0.0, last_permit[r["source_file"]] + pause_s - time.monotonic()))
+                        row = _send_one(r, send)
+                        store(json.dumps(row).encode())
+                        if permit:
+                            last_permit[r["source_file"]] = time.monotonic()
+                    out.append({**row, "sent_at": dt.datetime.fromisoformat(row["sent_at"])})
+                yield pa.RecordBatch.from_pylist(out, schema=_ARROW_RESPONSE)
 
     # A given number of partitions keeps adaptive execution from merging them into one task.
     tasks = tasks or int(pending.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -277,24 +312,21 @@ def send_bodies(
     return spread.sortWithinPartitions("batch_no", "source_file", "target").mapInArrow(run, RESPONSE_SCHEMA)
 
 
-def _answer_name(body: dict) -> str:
-    """The file that holds the answer to one attempt at one body, spread over 256 folders."""
-    key = hashlib.sha256(json.dumps([body[c] for c in RESPONSE_KEY]).encode()).hexdigest()
-    return f"{key[:2]}/{key}.json"
+def _body_key(row: dict) -> tuple:
+    return tuple(row[c] for c in RESPONSE_KEY)
 
 
-def _send_one(body: dict, send: Sender) -> bytes:
-    """Send one body and give its response row as JSON."""
+def _send_one(body: dict, send: Sender) -> dict:
+    """Send one body and give its response row, with the time as text."""
     try:
         status, text = send(body["target"], body["body"])
     except Exception as exc:  # a failed send is an answer, not a job failure
         status, text = None, f"transport error: {exc}"
-    row = {c: body[c] for c in RESPONSE_KEY} | {
+    return {c: body[c] for c in RESPONSE_KEY} | {
         "sent_at": dt.datetime.now(dt.timezone.utc).isoformat(timespec="microseconds"),
         "http_status": None if status is None else int(status),
         "response": None if text is None else str(text),
     }
-    return json.dumps(row).encode()
 
 
 _ARROW_RESPONSE = pa.schema(

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 import pyarrow.fs as pafs
 
@@ -20,14 +22,35 @@ def exists(path: str) -> bool:
     return fs.get_file_info(root).type != pafs.FileType.NotFound
 
 
-def read_bytes(folder: str, relative: str) -> bytes | None:
-    """The bytes at folder/relative, or None when there is no such file."""
+def read_lines(folder: str, prefix: str) -> list[bytes]:
+    """The whole lines of all files in folder whose names begin with prefix.
+
+    What follows the last line break of a file was cut off while it was written, and is left out.
+    """
     fs, root = _filesystem(folder)
-    path = f"{root.rstrip('/')}/{relative}"
-    if fs.get_file_info(path).type == pafs.FileType.NotFound:
-        return None
-    with fs.open_input_stream(path) as file:
-        return file.read()
+    found = fs.get_file_info(pafs.FileSelector(root, allow_not_found=True))
+    lines = []
+    for info in found:
+        if info.base_name.startswith(prefix):
+            with fs.open_input_stream(info.path) as file:
+                lines += file.read().split(b"\n")[:-1]
+    return lines
+
+
+@contextmanager
+def line_log(folder: str, name: str) -> Iterator[Callable[[bytes], None]]:
+    """A new file in folder, and a function that stores one more line of it before it returns.
+
+    The storage must keep flushed bytes of open files, as local disks and HDFS do.
+    """
+    fs, root = _filesystem(folder)
+    fs.create_dir(root, recursive=True)
+    with fs.open_output_stream(f"{root.rstrip('/')}/{name}") as out:
+        def add(line: bytes) -> None:
+            out.write(line + b"\n")
+            out.flush()
+
+        yield add
 
 
 def write_bytes(folder: str, relative: str, data: bytes) -> None:
