@@ -6,6 +6,7 @@ import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
+import pyarrow as pa
 import pyarrow.fs as pafs
 
 
@@ -55,12 +56,19 @@ def line_log(folder: str, name: str) -> Iterator[Callable[[bytes], None]]:
 
 def write_bytes(folder: str, relative: str, data: bytes) -> None:
     """Store bytes at folder/relative: all of them or, after a crash, no file of that name."""
+    with new_file(folder, relative) as out:
+        out.write(data)
+
+
+@contextmanager
+def new_file(folder: str, relative: str) -> Iterator[pa.NativeFile]:
+    """A stream to folder/relative. The file gets its name once all is written."""
     fs, root = _filesystem(folder)
     path = f"{root.rstrip('/')}/{relative}"
     fs.create_dir(path.rsplit("/", 1)[0], recursive=True)
     part = f"{path}.{uuid.uuid4().hex}.part"
     with fs.open_output_stream(part) as out:
-        out.write(data)
+        yield out
     fs.move(part, path)
 
 

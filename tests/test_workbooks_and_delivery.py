@@ -162,12 +162,43 @@ def test_pauses_of_different_files_overlap(spark):
 def test_an_unreadable_workbook_does_not_stop_the_others(spark):
     folder = tempfile.mkdtemp(prefix="books-")
     good = xlsx.write_workbook("Sheet1", ["Area Name"], [["Adyar"]])
-    for name, data in {"good.xlsx": good, "cut.xlsx": good[:200], "text.xlsx": b"no workbook", "sheet.xlsx": good}.items():
+    # An unknown compression method, in both places that name it.
+    odd = good.replace(b"\x08\x00", b"\x63\x00")
+    bad = {"cut.xlsx": good[:200], "text.xlsx": b"no workbook", "empty.xlsx": b"", "odd.xlsx": odd, "sheet.xlsx": good}
+    for name, data in {"good.xlsx": good, "turns.xlsx": good, "bare.xlsx": xlsx.write_workbook("S", ["x"], []), **bad}.items():
         write_bytes(folder, name, data)
-    books = spark.createDataFrame([("sheet.xlsx", "Missing"), ("good.xlsx", None)], "source_file string, sheet_name string")
-    assert [r["source_file"] for r in W.read_workbooks(spark, folder, books).collect()] == ["good.xlsx"]
-    bad = {r["source_file"]: r["error"] for r in W.unreadable_workbooks(spark, folder, books).collect()}
-    assert set(bad) == {"cut.xlsx", "text.xlsx", "sheet.xlsx"} and "Missing" in bad["sheet.xlsx"]
+    books = spark.createDataFrame([("sheet.xlsx", "Missing"), ("gone.xlsx", None), *[(n, None) for n in (
+        "good.xlsx", "turns.xlsx", "bare.xlsx", "cut.xlsx", "text.xlsx", "empty.xlsx", "odd.xlsx")]], "source_file string, sheet_name string")
+    out = tempfile.mkdtemp(prefix="taken-in-")
+    states = {"sheet.xlsx": ("no_sheet", None), "good.xlsx": ("read", 1), "turns.xlsx": ("read", 1), "bare.xlsx": ("read", 0)}
+    for _ in range(2):
+        got = W.quarantine_workbooks(spark, folder, books, out).collect()
+        assert {r["source_file"]: (r["status"], r["n_rows"]) for r in got} == {
+            r["source_file"]: states.get(r["source_file"], ("unreadable", None)) for r in books.collect()
+        }
+        assert all((r["error"] is None) == (r["status"] == "read") and r["error"] != "" for r in got)
+        rows = spark.read.parquet(f"{out}/permits").where("row_id is not null").select("source_file").collect()
+        assert sorted(r[0] for r in rows) == [n for n in ("good.xlsx", "turns.xlsx") if states.get(n)]
+        aside = spark.read.parquet(f"{out}/quarantine").collect()
+        assert {r["source_file"] for r in aside} == {r["source_file"] for r in got if r["status"] != "read"}
+        # Once damaged, a file loses the rows it had.
+        write_bytes(folder, "turns.xlsx", good[:300])
+        states.pop("turns.xlsx", None)
+
+
+def test_long_outcomes_continue_on_further_sheets(spark):
+    rows = [("f", "qualified", "R.xlsx", ["Area Name", "Other"], i, f"a{i}") for i in range(25, 0, -1)]
+    names = "source_file string, outcome string, file_name string, headers array<string>, row_id long, area_name string"
+    frame = spark.createDataFrame(rows, names)
+    frame = frame.withColumns({c: F.lit(None).cast("string") for c in BUSINESS_COLUMNS if c != "area_name"})
+    out = tempfile.mkdtemp(prefix="export-")
+    assert [tuple(r) for r in W.export_workbooks(frame, out, sheet_rows=10).collect()] == [("f", "qualified", "R.xlsx", 25)]
+    assert os.listdir(f"{out}/f") == ["R.xlsx"]
+    with open(f"{out}/f/R.xlsx", "rb") as file:
+        content = file.read()
+    got = [r for name in (None, "Sheet1 (2)", "Sheet1 (3)") for r in list(xlsx.read_rows(content, name))[1:]]
+    assert [r[0] for r in got] == [f"a{i}" for i in range(1, 26)]
+    assert next(xlsx.read_rows(content, "Sheet1 (3)")) == ["Area Name", "Other"]
 
 
 def test_rerun_with_other_rules_replaces_the_splits_of_each_file(spark):
