@@ -147,26 +147,27 @@ CLEAN_ROWS = (
     + " FROM (SELECT DISTINCT * FROM permits)"
 )
 
-# One rule per key: the pool of the smallest rule_order, parsed into members.
-RULES = f"""
+def rules(territories: str) -> str:
+    """One rule per key: the pool of the smallest rule_order, parsed into members."""
+    return f"""
 SELECT k AS match_key,
        CASE WHEN contains(pool, '/') THEN array_to_string(list_transform(string_split(pool, '/'), lambda x: {strip('x')}), ' / ')
             ELSE pool END AS pool,
        contains(pool, '/') AS is_shared,
        list_transform(string_split(pool, '/'), lambda x: {strip('x')}) AS members
 FROM (SELECT {match_key('area')} AS k, arg_min(pool, rule_order) AS pool
-      FROM territories GROUP BY 1) WHERE k <> ''
+      FROM {territories} GROUP BY 1) WHERE k <> ''
 """
 
 
-def balanced(valid_only: bool) -> str:
+def balanced(valid_only: bool, territories: str = "territories") -> str:
     """Distinct qualified rows with match_key, pool, owner and delivery seq, by direct windows."""
     files = f"WHERE source_file IN ({VALID_FILES})" if valid_only else ""
     return f"""
 WITH c AS (SELECT * FROM ({CLEAN_ROWS}) {files}),
 qr AS (SELECT * EXCLUDE (owner) FROM c WHERE NOT {blank('dwelling_info')} OR {keyword_hit('nature')}),
 rt AS (SELECT qr.*, {match_key('qr.area_name')} AS match_key FROM qr),
-ro AS (SELECT rt.*, r.pool, r.is_shared, r.members FROM rt LEFT JOIN ({RULES}) r ON rt.match_key = r.match_key),
+ro AS (SELECT rt.*, r.pool, r.is_shared, r.members FROM rt LEFT JOIN ({rules(territories)}) r ON rt.match_key = r.match_key),
 rk AS (SELECT ro.*,
          row_number() OVER (PARTITION BY source_file, pool ORDER BY row_id) - 1 AS r,
          count(*) OVER (PARTITION BY source_file, pool) AS n,

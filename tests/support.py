@@ -10,7 +10,7 @@ import os
 
 import duckdb
 
-TABLES = ["permits", "workbooks", "territories", "owners", "responses", "lead_snapshot"]
+TABLES = ["permits", "workbooks", "territories", "proposed_territories", "owners", "responses", "lead_snapshot"]
 
 
 def data_dir(name: str) -> str:

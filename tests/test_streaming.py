@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+from decimal import Decimal
 
 from pyspark.sql import functions as F
 
@@ -89,3 +90,21 @@ def test_lead_state_is_order_independent_and_replay_safe(spark):
     want = delivery.latest_lead_snapshot(spark, tables_dir).drop("versions")
     cols = want.columns
     assert rows_of_spark(got, cols) == rows_of_spark(want, cols)
+
+
+def test_a_batch_reads_only_its_files_partitions(spark, tmp_path):
+    rows = [(f"f{i}", 1, "9" * 19) for i in range(3)]
+    permits = spark.createDataFrame(rows, "source_file string, row_id long, dwelling_info string")
+    permits.write.partitionBy("source_file").parquet(f"{tmp_path}/permits")
+    stored = spark.read.parquet(f"{tmp_path}/permits")
+    read = arrival._rows_of(stored, permits.where("source_file <> 'f1'").select("source_file"))
+    assert {r["source_file"] for r in read.collect()} == {"f0", "f2"}
+    plan = read._jdf.queryExecution().executedPlan().toString()
+    assert "source_file" in plan.split("PartitionFilters: [")[1].split("]")[0]
+
+
+def test_totals_too_large_for_a_bigint_are_null(spark):
+    rows = [("Ana", "1", 1, Decimal(9 * 10**18), Decimal(5)), ("Ana", "1", 2, Decimal(9 * 10**18), Decimal(6))]
+    names = "owner string, owner_id string, leads long, units decimal(38,0), square_feet decimal(38,0)"
+    parts = spark.createDataFrame(rows, names)
+    assert tuple(arrival._owner_totals(parts).first()) == ("Ana", "1", 3, None, 11)
