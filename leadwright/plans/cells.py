@@ -17,7 +17,7 @@ from leadwright.operators.qualify import has_dwelling_info as dwelling_flag
 from leadwright.operators.qualify import keyword_match as keyword_flag
 from leadwright.operators.qualify import qualified
 from leadwright.plans.run import latest_arrival
-from leadwright.schema import BUSINESS_COLUMNS, DEFAULT_REFERENCE, KEY_COLUMNS
+from leadwright.schema import ABSENT_HEADER_DEFAULTS, BUSINESS_COLUMNS, DEFAULT_REFERENCE, HEADER_OF, KEY_COLUMNS
 from leadwright.sources.tables import Tables, conform_columns as conform_op, distinct_rows, with_null_tokens
 
 
@@ -192,3 +192,19 @@ ARCHITECT_LINE_SQL = _over_rows(
 PERMIT_DATE_SQL = _over_rows(f"{sqltext.permit_date('permit_date')} AS permit_date")
 APPLICATION_DATE_SQL = _over_rows(f"{sqltext.application_date('application_date')} AS application_date")
 ISO_TIMESTAMP_SQL = _over_rows(f"{sqltext.iso_timestamp('creation_time')} AS creation_time")
+
+_CONFORMED = ", ".join(
+    f"CASE WHEN headers IS NULL OR list_contains(headers, {sqltext.q(HEADER_OF[c])}) THEN {c} "
+    f"ELSE {sqltext.q(ABSENT_HEADER_DEFAULTS[c]) if c in ABSENT_HEADER_DEFAULTS else 'NULL'} END AS {c}"
+    for c in BUSINESS_COLUMNS
+)
+CONFORM_COLUMNS_SQL = f"""
+SELECT source_file, row_id, {_CONFORMED}
+FROM (SELECT DISTINCT * FROM permits) LEFT JOIN (SELECT source_file, headers FROM workbooks) USING (source_file)
+"""
+
+PICKLIST_DEFAULTS_SQL = f"""
+SELECT source_file, row_id, nullif({sqltext.clean_value('brand')}, '') AS Which_Brand_Looking_for,
+       '-None-' AS Future_Projects, 'Digital Leads' AS Lead_Source, 'Digital Lead' AS Reference
+FROM ({sqltext.CLEAN_ROWS})
+"""

@@ -190,11 +190,12 @@ def latest_lead_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     return latest_versions(Tables(spark, tables_dir).lead_snapshot())
 
 
-def _created_leads(responses: DataFrame, require_201: bool) -> DataFrame:
-    """Lead ids the CRM reported created: one row per id from its latest answer."""
-    d = D.distinct_responses(responses).where(F.col("target") == LEAD_TARGET)
-    if require_201:
-        d = d.where(F.col("http_status") == 201)
+def _created_leads(responses: DataFrame) -> DataFrame:
+    """Lead ids the CRM reported created: one row per id from its latest answer.
+
+    Of answers sent at the same time, that of the first file and body counts.
+    """
+    d = D.distinct_responses(responses).where((F.col("target") == LEAD_TARGET) & (F.col("http_status") == 201))
     items = d.select(
         "source_file", "batch_no", "sent_at", F.posexplode(D.answer_items("response")).alias("item_no", "item")
     ).where(F.col("item.status") == "success")
@@ -210,7 +211,8 @@ def _created_leads(responses: DataFrame, require_201: bool) -> DataFrame:
             F.lit("Unknown"),
         ).alias("created_by"),
     ).where(F.col("lead_id").isNotNull())
-    latest = ids.groupBy("lead_id").agg(F.max(F.struct("sent_at", "source_file", "batch_no", "created_by")).alias("_x"))
+    newest_first = F.struct((-F.unix_micros("sent_at")).alias("_age"), "source_file", "batch_no", "created_by")
+    latest = ids.groupBy("lead_id").agg(F.min(newest_first).alias("_x"))
     return latest.select(
         "lead_id",
         F.col("_x.source_file").alias("source_file"),
@@ -222,7 +224,7 @@ def _created_leads(responses: DataFrame, require_201: bool) -> DataFrame:
 def reconcile_leads(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each lead the CRM reported created, matched to its latest exported version."""
     t = Tables(spark, tables_dir)
-    created = _created_leads(t.responses(), require_201=True)
+    created = _created_leads(t.responses())
     snap = latest_versions(t.lead_snapshot(), with_versions=False).select(
         F.col("id").alias("lead_id"), "owner_name", "First_Name", "Last_Name", F.lit(True).alias("_found")
     )
@@ -241,7 +243,7 @@ def reconcile_leads(spark: SparkSession, tables_dir: str) -> DataFrame:
 def owner_mismatches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Created leads whose CRM owner now differs from the owner routing assigned."""
     t = Tables(spark, tables_dir)
-    created = _created_leads(t.responses(), require_201=False)
+    created = _created_leads(t.responses())
     assigned = ImportRun(t, valid_only=True, carry=()).balanced.where(F.col("pool").isNotNull()).select(
         "source_file", F.col("seq").alias("batch_no"), "row_id", F.col("owner").alias("assigned_owner")
     )
@@ -535,8 +537,8 @@ c AS (SELECT source_file, sent_at,
              coalesce(CASE WHEN json_type(x->'details') = 'OBJECT' THEN x->'details'->'Created_By'->>'name' END,
                       'Unknown') AS created_by
       FROM i WHERE x->>'status' = 'success'),
-l AS (SELECT lead_id, arg_max(source_file, (sent_at, source_file, created_by)) AS source_file,
-             arg_max(created_by, (sent_at, source_file, created_by)) AS created_by
+l AS (SELECT lead_id, arg_min(source_file, (-epoch_us(sent_at), source_file, created_by)) AS source_file,
+             arg_min(created_by, (-epoch_us(sent_at), source_file, created_by)) AS created_by
       FROM c WHERE lead_id IS NOT NULL GROUP BY lead_id),
 s AS ({LATEST_LEAD_SNAPSHOT_SQL})
 SELECT l.lead_id, l.source_file, l.created_by, s.id IS NOT NULL AS found, s.owner_name,
@@ -567,3 +569,28 @@ SELECT source_file, target, batch_no, attempt, http_status, item_no,
                      'Unknown') END AS created_by
 FROM e
 """
+
+_LATEST_RESPONSES = """
+SELECT * FROM (SELECT DISTINCT ON (source_file, target, batch_no, attempt) * FROM responses)
+QUALIFY row_number() OVER (PARTITION BY source_file, target, batch_no ORDER BY attempt DESC) = 1
+"""
+
+FAILED_DELIVERIES_SQL = f"""
+WITH l AS ({_LATEST_RESPONSES})
+SELECT source_file, target, batch_no, i.item_no, i.http_status, i.code, i.message
+FROM ({PARSE_RESPONSES_SQL}) i JOIN (SELECT source_file, target, batch_no, attempt FROM l) USING (source_file, target, batch_no, attempt)
+WHERE i.item_no IS NOT NULL AND i.status <> 'success'
+UNION ALL
+SELECT source_file, target, batch_no, NULL, http_status, NULL, substr(response, 1, 200) FROM l WHERE http_status IS DISTINCT FROM 201
+"""
+
+OWNER_MISMATCHES_SQL = f"""
+WITH b AS (SELECT source_file, row_id, seq AS batch_no, owner FROM ({sqltext.balanced(valid_only=True)}) WHERE pool IS NOT NULL),
+r AS (SELECT DISTINCT ON (source_file, target, batch_no, attempt) * FROM responses),
+i AS (SELECT i.lead_id, i.source_file, i.batch_no FROM ({PARSE_RESPONSES_SQL}) i JOIN r USING (source_file, target, batch_no, attempt)
+      WHERE target = 'leads' AND i.http_status = 201 AND i.status = 'success' AND i.lead_id IS NOT NULL
+      QUALIFY row_number() OVER (PARTITION BY i.lead_id ORDER BY r.sent_at DESC, source_file, batch_no) = 1)
+SELECT lead_id, source_file, row_id, owner AS assigned_owner, s.owner_name AS crm_owner
+FROM i JOIN b USING (source_file, batch_no) JOIN ({LATEST_LEAD_SNAPSHOT_SQL}) s ON s.id = lead_id
+WHERE {sqltext.strip('owner')} IS DISTINCT FROM {sqltext.strip('s.owner_name')}
+"""

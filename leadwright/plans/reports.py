@@ -285,3 +285,17 @@ SELECT owner, CASE WHEN regexp_full_match(d, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
        count(*) AS leads
 FROM m GROUP BY ALL
 """
+
+AREA_HEAVY_HITTERS_SQL = f"""
+SELECT area_key, count(*) AS est_rows, CAST(row_number() OVER (ORDER BY count(*) DESC, area_key) AS INTEGER) AS rank
+FROM (SELECT {sqltext.match_key('area_name')} AS area_key FROM ({sqltext.CLEAN_ROWS})) WHERE area_key <> ''
+GROUP BY area_key ORDER BY rank LIMIT 20
+"""
+
+UNIT_QUANTILES_SQL = f"""
+WITH u AS (SELECT owner, {sqltext.units('dwelling_info')} AS units FROM ({_VALID}) WHERE pool IS NOT NULL),
+r AS (SELECT owner, units, row_number() OVER (PARTITION BY owner ORDER BY units) AS place, count(*) OVER (PARTITION BY owner) AS n
+      FROM u WHERE units IS NOT NULL)
+SELECT owner, any_value(n) AS n, {", ".join(f"max(units) FILTER (WHERE place = ceil({p} * n / 100.0)) AS p{p}" for p in (50, 90, 99))}
+FROM r GROUP BY owner
+"""
