@@ -21,9 +21,8 @@ from leadwright.schema import ABSENT_HEADER_DEFAULTS, BUSINESS_COLUMNS, DEFAULT_
 from leadwright.sources.tables import Tables, conform_columns as conform_op, distinct_rows, with_null_tokens
 
 
-def _cells(spark: SparkSession, tables_dir: str, *columns, tokens: bool = True) -> DataFrame:
-    permits = Tables(spark, tables_dir).permits()
-    rows = with_null_tokens(permits) if tokens else permits
+def _cells(spark: SparkSession, tables_dir: str, *columns) -> DataFrame:
+    rows = with_null_tokens(Tables(spark, tables_dir).permits())
     return distinct_rows(rows.select(*KEY_COLUMNS, *columns))
 
 
@@ -124,8 +123,8 @@ def as_text(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def drop_empty_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each row as a JSON record of its non-blank cells under our column names."""
-    return _cells(spark, tables_dir, X.drop_empty_fields().alias("record"), tokens=False)
+    """Each row as a JSON record of its cells that are neither missing nor blank, under our column names."""
+    return _cells(spark, tables_dir, X.drop_empty_fields().alias("record"))
 
 
 def sparse_records(spark: SparkSession, tables_dir: str) -> DataFrame:

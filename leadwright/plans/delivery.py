@@ -136,24 +136,22 @@ def run_status_of(t: Tables, responses: DataFrame) -> DataFrame:
     tally = D.delivery_tally(responses).select("source_file", "succeeded")
     v = validate_op(t.workbooks())
     j = v.join(counts, "source_file", "left").join(tally, "source_file", "left")
-    reasons = F.array_compact(
-        F.array(
-            F.col("message"),
-            F.when(F.coalesce("matched", F.lit(0)) == 0, F.lit("no records")),
-            F.when(F.coalesce("succeeded", F.lit(0)) == 0, F.lit("permit records not accepted")),
-        )
+    failure = F.coalesce(
+        F.col("message"),
+        F.when(F.coalesce("matched", F.lit(0)) == 0, F.lit("no records")),
+        F.when(F.coalesce("succeeded", F.lit(0)) == 0, F.lit("permit records not accepted")),
     )
-    ok = F.size(reasons) == 0
+    ok = failure.isNull()
     return j.select(
         "source_file",
         ok.alias("status"),
         F.when(ok, F.lit(200)).otherwise(F.lit(400)).cast("int").alias("status_code"),
-        F.when(ok, F.lit("success")).otherwise(F.array_join(reasons, "; ")).alias("message"),
+        F.coalesce(failure, F.lit("success")).alias("message"),
     )
 
 
 def run_status(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Final status per workbook: 200 'success', or 400 with every reason that holds.
+    """Final status per workbook: 200 'success', or 400 with the first reason that holds.
 
     Reasons, in order: missing required headers; no matched row; no accepted permit
     record. One accepted permit record is enough; lead outcomes never change the status.
@@ -350,7 +348,7 @@ j AS (SELECT v.source_file,
                          lambda x: x IS NOT NULL) AS reasons
       FROM v LEFT JOIN m USING (source_file) LEFT JOIN t USING (source_file))
 SELECT source_file, len(reasons) = 0 AS status, CASE WHEN len(reasons) = 0 THEN 200 ELSE 400 END AS status_code,
-       CASE WHEN len(reasons) = 0 THEN 'success' ELSE array_to_string(reasons, '; ') END AS message
+       CASE WHEN len(reasons) = 0 THEN 'success' ELSE reasons[1] END AS message
 FROM j
 """
 

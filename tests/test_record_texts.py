@@ -36,6 +36,14 @@ def test_sparse_records_name_cells_by_header(spark):
     assert len(got) == len(want) and all(json.loads(r["record"]) == want[r["source_file"], r["row_id"]] for r in got)
 
 
+def test_records_without_empty_fields(spark):
+    tables = data_dir("odd")
+    want = {(r["source_file"], r["row_id"]): {c: r[c] for c in BUSINESS_COLUMNS if (r[c] or "").strip()}
+            for r in cells.null_tokens(spark, tables).collect()}
+    got = cells.drop_empty_fields(spark, tables).collect()
+    assert len(got) == len(want) and all(json.loads(r["record"]) == want[r["source_file"], r["row_id"]] for r in got)
+
+
 def distance(a, b):
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, start=1):
