@@ -6,11 +6,15 @@ hash. Equal strings choose the same place, so no repeat is missed. Neighbouring
 with one choice form a run, and runs are sorted bucket by bucket. Where two runs tie in
 their bucket, the hash of their whole context ranks them. Only runs that share a bucket but
 differ in context, as at the edges of a copied passage, are compared string by string.
+
+Buckets are dealt into PARTS by their hash and judged one part after the other. Only what
+repeats is kept of each, so the disk holds one part's rows at a time.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -18,9 +22,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from leadwright.llm import words as W
+from leadwright.session import new_run_dir
+from leadwright.sources.files import remove_folder
 
 LENGTH = 50
 SAMPLED = 16
+PARTS = 4
 
 
 def string_starts(offsets: np.ndarray, size: int, length: int) -> np.ndarray:
@@ -55,38 +62,58 @@ def cover_runs(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.n
     return first, size, lowest[first], W.span_hash(sums, first, first + size + length - 1)
 
 
-def _runs(documents: DataFrame, length: int) -> DataFrame:
+def _in_part(hashes: np.ndarray, part: int) -> np.ndarray:
+    return np.flatnonzero(hashes % np.uint64(PARTS) == part)
+
+
+def _runs(documents: DataFrame, length: int, part: int) -> DataFrame:
+    """The runs of one part of the buckets."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, data, offsets in W.slices(batches, "text"):
-            first, size, bucket, context = cover_runs(data, offsets, length)
+            found = cover_runs(data, offsets, length)
+            first, size, bucket, context = (column[_in_part(found[2], part)] for column in found)
             text = np.searchsorted(offsets, first, "right") - 1
             ids = batch.column("doc_id").to_numpy(zero_copy_only=False).astype(np.int64)
             yield pa.record_batch({
-                "doc_id": ids[text], "bucket": bucket.view(np.int64), "context": context.view(np.int64),
+                "doc_id": ids[text], "own": batch.column("own").take(pa.array(text)), "bucket": bucket.view(np.int64), "context": context.view(np.int64),
                 "at": (first - offsets[text]).astype(np.int32), "size": size.astype(np.int32),
             })
 
-    return documents.mapInArrow(run, "doc_id long, bucket long, context long, at int, size int")
+    return documents.mapInArrow(run, "doc_id long, own int, bucket long, context long, at int, size int")
 
 
-def _strings(marked: DataFrame, length: int) -> DataFrame:
-    """Hash and place of each string in the runs that are still open."""
+def _strings(marked: DataFrame, length: int, part: int) -> DataFrame:
+    """Hash and place of each string of one part in the runs that are still open."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, data, offsets in W.slices(batches, "text"):
             sums = W.prefix_sums(data)
-            for i, (doc, spans) in enumerate(zip(batch.column("doc_id").to_pylist(), batch.column("open").to_pylist())):
+            for i, (doc, own, spans) in enumerate(zip(*(batch.column(c).to_pylist() for c in ("doc_id", "own", "open")))):
                 if not spans:
                     continue
                 at, size = (np.array([s[k] for s in spans], np.int64) for k in ("at", "size"))
                 places = np.repeat(at - np.cumsum(size) + size, size) + np.arange(size.sum())
                 starts = places + offsets[i]
+                hashes = W.span_hash(sums, starts, starts + length)
+                now = _in_part(hashes, part)
                 yield pa.record_batch({
-                    "doc_id": np.full(len(places), doc, np.int64), "string": W.span_hash(sums, starts, starts + length).view(np.int64),
-                    "at": places.astype(np.int32),
+                    "doc_id": np.full(len(now), doc, np.int64), "own": np.full(len(now), own, np.int32),
+                    "string": hashes[now].view(np.int64), "at": places[now].astype(np.int32),
                 })
 
-    return marked.mapInArrow(run, "doc_id long, string long, at int")
+    return marked.mapInArrow(run, "doc_id long, own int, string long, at int")
+
+
+@contextmanager
+def _freed_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Let Spark delete the shuffle files of each query once it has ended."""
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
 
 
 def drop_repeated_substrings(documents: DataFrame, length: int = LENGTH) -> DataFrame:
@@ -96,28 +123,37 @@ def drop_repeated_substrings(documents: DataFrame, length: int = LENGTH) -> Data
     `length` bytes that also starts in a document with a smaller doc_id goes, judged on the
     texts as given. Returns doc_id, n_bytes, n_removed, n_spans (removed runs) and `kept`,
     the bytes left, which may cut a character. A null text has no bytes. A document without
-    an id loses nothing and removes nothing. Ids should be unique: rows that share one don't
-    remove each other's strings, but lose the places at which any of them has a repeat.
+    an id loses nothing and removes nothing. Rows that share an id don't remove each other's
+    strings.
     """
-    documents = documents.select("doc_id", "text")
-    known = documents.where("doc_id is not null")
+    # Rows that share an id are told apart by their text.
+    spark, documents = documents.sparkSession, documents.select("doc_id", "text", F.hash("text").alias("own"))
+    known, folder = documents.where("doc_id is not null"), new_run_dir(spark, "substrings")
     # Sorted by bucket and context: the first of equal contexts keeps its strings.
-    same = Window.partitionBy("bucket", "context")
-    bucket = Window.partitionBy("bucket")
-    judged = _runs(known, length).withColumns({
-        "low": F.min("context").over(bucket), "high": F.max("context").over(bucket),
-        "from": F.min("doc_id").over(bucket), "to": F.max("doc_id").over(bucket),
-    }).where(F.col("from") < F.col("to")).withColumn("first", F.min("doc_id").over(same))
-    span = F.struct("at", "size")
-    repeated = F.col("first") < F.col("doc_id")
-    marks = judged.where(repeated | (F.col("low") != F.col("high"))).groupBy(F.col("doc_id").alias("id")).agg(
-        F.collect_list(F.when(repeated, span)).alias("closed"), F.collect_list(F.when(~repeated, span)).alias("open")
-    )
-    # Read twice, always with the same columns and rows, so that Spark moves the texts once.
-    marked = documents.join(marks, F.col("doc_id") == F.col("id"), "left").select("doc_id", "text", "closed", "open")
-    earlier = F.min("doc_id").over(Window.partitionBy("string"))
-    strings = _strings(marked, length).withColumn("first", earlier).where("first < doc_id")
-    places = strings.groupBy(F.col("doc_id").alias("id2")).agg(F.collect_list("at").alias("places"))
+    same, bucket = Window.partitionBy("bucket", "context"), Window.partitionBy("bucket")
+    span, repeated = F.struct("at", "size"), F.col("first") < F.col("doc_id")
+    with _freed_shuffles(spark):
+        for part in range(PARTS):
+            judged = _runs(known, length, part).withColumns({
+                "low": F.min("context").over(bucket), "high": F.max("context").over(bucket),
+                "from": F.min("doc_id").over(bucket), "to": F.max("doc_id").over(bucket),
+            }).where(F.col("from") < F.col("to")).withColumn("first", F.min("doc_id").over(same))
+            judged.where(repeated | (F.col("low") != F.col("high"))).select(
+                "doc_id", "own", "at", "size", repeated.alias("repeated")
+            ).write.parquet(f"{folder}/runs/part={part}")
+        runs = spark.read.schema("doc_id long, own int, at int, size int, repeated boolean").parquet(f"{folder}/runs")
+        marks = runs.groupBy("doc_id", "own").agg(
+            F.collect_list(F.when(F.col("repeated"), span)).alias("closed"), F.collect_list(F.when(~F.col("repeated"), span)).alias("open")
+        )
+        documents.join(marks, ["doc_id", "own"], "left").write.parquet(f"{folder}/marked")
+        remove_folder(f"{folder}/runs")
+        marked = spark.read.parquet(f"{folder}/marked")
+        earlier = F.min("doc_id").over(Window.partitionBy("string"))
+        for part in range(PARTS):
+            strings = _strings(marked, length, part).withColumn("first", earlier).where("first < doc_id")
+            strings.select("doc_id", "own", "at").write.parquet(f"{folder}/strings/part={part}")
+    strings = spark.read.schema("doc_id long, own int, at int").parquet(f"{folder}/strings")
+    places = strings.groupBy("doc_id", "own").agg(F.collect_list("at").alias("places"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, data, offsets in W.slices(batches, "text"):
@@ -140,7 +176,7 @@ def drop_repeated_substrings(documents: DataFrame, length: int = LENGTH) -> Data
                 "n_spans": pa.array(n_spans, pa.int64()), "kept": pa.array(kept, pa.binary()),
             })
 
-    return marked.join(places, F.col("doc_id") == F.col("id2"), "left").mapInArrow(
+    return marked.join(places, ["doc_id", "own"], "left").mapInArrow(
         run, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"
     )
 

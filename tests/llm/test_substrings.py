@@ -54,8 +54,8 @@ def test_small_table(spark):
 
 
 def test_missing_and_shared_ids(spark):
-    rows = [(None, "x" * 60), (1, "y" * 80), (1, "short"), (2, "x" * 60 + "y" * 55)]
+    rows = [(None, "x" * 60), (1, "y" * 80), (1, "short"), (2, "x" * 60 + "y" * 55), (2, "z" * 115)]
     got = run(spark.createDataFrame(rows[1:], "doc_id long, text string"), 50)
-    assert [(r[0], r[2]) for r in got] == [(1, 0), (1, 0), (2, 55)]
+    assert [(r[0], r[2]) for r in got] == [(1, 0), (1, 0), (2, 0), (2, 55)]
     alone = drop_repeated_substrings(spark.createDataFrame(rows[:1], "doc_id long, text string")).first()
     assert (alone.doc_id, alone.n_removed) == (None, 0)
