@@ -27,7 +27,7 @@ from leadwright.sources.files import remove_folder
 
 LENGTH = 50
 SAMPLED = 16
-PARTS = 4
+PARTS = 2
 
 
 def string_starts(offsets: np.ndarray, size: int, length: int) -> np.ndarray:
