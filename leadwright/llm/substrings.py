@@ -18,6 +18,7 @@ from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -66,6 +67,18 @@ def _in_part(hashes: np.ndarray, part: int) -> np.ndarray:
     return np.flatnonzero(hashes % np.uint64(PARTS) == part)
 
 
+def _listed(lists: pa.Array) -> tuple[np.ndarray, pa.Array]:
+    """The members of all lists of a column, and the row of each."""
+    counts = pc.fill_null(pc.list_value_length(lists), 0).to_numpy(zero_copy_only=False)
+    return np.repeat(np.arange(len(lists)), counts), lists.flatten()
+
+
+def _spans(lists: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Row, start and number of strings of all runs in a column of lists."""
+    text, runs = _listed(lists)
+    return text, *(runs.field(name).to_numpy(zero_copy_only=False).astype(np.int64) for name in ("at", "size"))
+
+
 def _runs(documents: DataFrame, length: int, part: int) -> DataFrame:
     """The runs of one part of the buckets."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -87,19 +100,17 @@ def _strings(marked: DataFrame, length: int, part: int) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, data, offsets in W.slices(batches, "text"):
-            sums = W.prefix_sums(data)
-            for i, (doc, own, spans) in enumerate(zip(*(batch.column(c).to_pylist() for c in ("doc_id", "own", "open")))):
-                if not spans:
-                    continue
-                at, size = (np.array([s[k] for s in spans], np.int64) for k in ("at", "size"))
-                places = np.repeat(at - np.cumsum(size) + size, size) + np.arange(size.sum())
-                starts = places + offsets[i]
-                hashes = W.span_hash(sums, starts, starts + length)
-                now = _in_part(hashes, part)
-                yield pa.record_batch({
-                    "doc_id": np.full(len(now), doc, np.int64), "own": np.full(len(now), own, np.int32),
-                    "string": hashes[now].view(np.int64), "at": places[now].astype(np.int32),
-                })
+            text, at, size = _spans(batch.column("open"))
+            places = np.repeat(at - np.cumsum(size) + size, size) + np.arange(size.sum())
+            text = np.repeat(text, size)
+            starts = places + offsets[text]
+            hashes = W.span_hash(W.prefix_sums(data), starts, starts + length)
+            now = _in_part(hashes, part)
+            row = pa.array(text[now])
+            yield pa.record_batch({
+                "doc_id": batch.column("doc_id").take(row), "own": batch.column("own").take(row),
+                "string": hashes[now].view(np.int64), "at": places[now].astype(np.int32),
+            })
 
     return marked.mapInArrow(run, "doc_id long, own int, string long, at int")
 
@@ -157,23 +168,21 @@ def drop_repeated_substrings(documents: DataFrame, length: int = LENGTH) -> Data
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, data, offsets in W.slices(batches, "text"):
-            n_removed, n_spans, kept = [], [], []
-            for i, (spans, places) in enumerate(zip(batch.column("closed").to_pylist(), batch.column("places").to_pylist())):
-                own = data[offsets[i] : offsets[i + 1]]
-                edges = np.zeros(len(own) + 1, np.int64)
-                for s in spans or ():
-                    edges[min(s["at"], len(own))] += 1
-                    edges[min(s["at"] + s["size"] + length - 1, len(own))] -= 1
-                at = np.array(places or (), np.int64)
-                np.add.at(edges, np.minimum(at, len(own)), 1)
-                np.add.at(edges, np.minimum(at + length, len(own)), -1)
-                gone = np.cumsum(edges)[:-1] > 0
-                n_removed.append(int(gone.sum()))
-                n_spans.append(int((gone[1:] & ~gone[:-1]).sum() + gone[:1].sum()))
-                kept.append(own[~gone].tobytes())
+            # Each removed string or run of strings opens at its start and closes after its end.
+            edges = np.zeros(len(data) + 1, np.int64)
+            text, at, size = _spans(batch.column("closed"))
+            np.add.at(edges, offsets[text] + at, 1)
+            np.add.at(edges, offsets[text] + at + size + length - 1, -1)
+            text, at = _listed(batch.column("places"))
+            np.add.at(edges, offsets[text] + at.to_numpy(), 1)
+            np.add.at(edges, offsets[text] + at.to_numpy() + length, -1)
+            gone = np.cumsum(edges)[:-1] > 0
+            removed = W.per_text(gone, offsets)
+            left = np.concatenate([[0], np.cumsum(np.diff(offsets) - removed)])
+            kept = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(removed), [None, pa.py_buffer(left), pa.py_buffer(data[~gone])])
             yield pa.record_batch({
-                "doc_id": batch.column("doc_id"), "n_bytes": np.diff(offsets), "n_removed": pa.array(n_removed, pa.int64()),
-                "n_spans": pa.array(n_spans, pa.int64()), "kept": pa.array(kept, pa.binary()),
+                "doc_id": batch.column("doc_id"), "n_bytes": np.diff(offsets), "n_removed": removed,
+                "n_spans": np.diff(np.searchsorted(W.runs(gone, offsets)[0], offsets)), "kept": kept.cast(pa.binary()),
             })
 
     return marked.join(places, ["doc_id", "own"], "left").mapInArrow(
