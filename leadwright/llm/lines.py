@@ -1,10 +1,9 @@
 """Line deduplication: a line goes if an earlier one is the same or nearly the same.
 
-Near copies are found by a join on segments. With at most k edits between two lines, one of
-k + 1 segments of the shorter stands unchanged in the longer, shifted by a known few places.
-Pairs that share such a segment must also agree in most of eight finer pieces, which is
-tested on packed hashes inside the join. What is left is verified by a banded, bit-parallel
-edit distance.
+Lines are compared word by word, and longer lines may differ in more words. Near copies are
+found by a join on segments. With at most k edits between two lines, one of k + 1 segments of
+the shorter stands unchanged in the longer, shifted by a known few places. Pairs that share
+such a segment are verified by a banded, bit-parallel edit distance.
 """
 
 from __future__ import annotations
@@ -14,13 +13,10 @@ from pyspark.sql import functions as F
 
 from leadwright.operators.joins import checked_broadcast
 
-MAX_EDITS = 1
-# Shorter lines must be equal: there a single edit makes another word or number.
+# One more word may differ from each of these numbers of words on.
+EDIT_STEPS = (10, 30, 80)
+# Lines of fewer words may differ in one character from this length on. In shorter ones that makes another word or number.
 MIN_CHARS = 20
-PIECES = 8
-# Pieces are packed as seven bits each: six of hash below one that is left free.
-_HASHES = sum(63 << 7 * i for i in range(PIECES))
-_FREE = sum(64 << 7 * i for i in range(PIECES))
 
 
 def shifts(longer_by: int, edits: int) -> range:
@@ -29,48 +25,61 @@ def shifts(longer_by: int, edits: int) -> range:
     return range(-spare, longer_by + spare + 1)
 
 
-def _part(line: Column, size: Column, i: int, of: int, shift: int) -> Column:
-    """The i-th of `of` parts of a line of the given size, read `shift` places further right."""
+def line_units(line: Column, steps: tuple[int, ...]) -> Column:
+    """What a line is compared by: its words, or its characters if the words are few."""
+    words = F.split(line, " ")
+    return F.when(F.size(words) >= steps[0], words).otherwise(F.split(line, ""))
+
+
+def _segment(units: Column, size: Column, i: int, of: int, shift: int) -> Column:
+    """The i-th of `of` segments of a line of the given size, read `shift` places further right."""
     start, end = F.floor(size * i / of).cast("int"), F.floor(size * (i + 1) / of).cast("int")
-    return F.substring(line, start + 1 + shift, end - start)
+    return F.slice(units, start + 1 + shift, end - start)
 
 
-def segment_keys(line: Column, size: Column, edits: int) -> list[tuple[Column, int, bool]]:
-    """(key, longer_by, own) of the segments under which a line meets lines of its size or shorter.
+def _keys(units: Column, size: Column, kind: str, edits: int, longer_by: int) -> tuple[list[Column], list[Column]]:
+    """Keys of the segments under which a line of this size is found, and of those under which it finds others."""
+    own, probes, target = [], [], size - longer_by
+    for i in range(edits + 1):
+        for s in shifts(longer_by, edits):
+            if abs(s) <= i and abs(longer_by - s) <= edits - i:
+                key = F.xxhash64(F.lit(kind), target, F.lit(i), _segment(units, target, i, edits + 1, s))
+                (own if longer_by == s == 0 else probes).append(key)
+    return own, probes
 
-    Two lines meet where one's key equals an own key of the other.
-    """
-    keys = []
-    for longer_by in range(edits + 1):
-        target = size - longer_by
-        for i in range(edits + 1):
-            for s in shifts(longer_by, edits):
-                if abs(s) <= i and abs(longer_by - s) <= edits - i:
-                    keys.append((F.xxhash64(target, F.lit(i), _part(line, target, i, edits + 1, s)), longer_by, longer_by == s == 0))
-    return keys
 
+def segment_keys(line: Column, steps: tuple[int, ...], min_chars: int) -> Column:
+    """Own keys and probing keys of a line: two lines meet where a key of one is an own key of the other.
 
-def packed_pieces(line: Column, size: Column, shift: int) -> Column:
-    """Hashes of the eight pieces of the line in one number."""
-    packed = F.lit(0).cast("long")
-    for i in range(PIECES):
-        packed = packed.bitwiseOR(F.shiftleft(F.xxhash64(_part(line, size, i, PIECES, shift)).bitwiseAND(F.lit(63)), 7 * i))
-    return packed
+    The shorter of two lines decides how many edits are allowed, and so how it is cut.
+    """
+    def of_line(units: Column) -> Column:
+        size = F.size(units)
+
+        def keys(kind: str, levels: list[tuple[int, int | None]]) -> Column:
+            own, probes = [], []
+            for edits, (least, below) in enumerate(levels, 1):
+                for longer_by in range(edits + 1):
+                    fits = (size - longer_by >= least) & (F.lit(True) if below is None else size - longer_by < below)
+                    for found, made in zip((own, probes), _keys(units, size, kind, edits, longer_by), strict=True):
+                        if made:
+                            found.append(F.when(fits, F.array(*made)).otherwise(F.array().cast("array<bigint>")))
+            return F.struct(F.concat(*own).alias("own"), F.concat(*probes).alias("probes"))
 
+        by_words = F.size(F.split(line, " ")) >= steps[0]
+        return F.when(by_words, keys("words", list(zip(steps, [*steps[1:], None], strict=True)))).otherwise(keys("characters", [(min_chars, None)]))
 
-def _equal_pieces(a: Column, b: Column) -> Column:
-    """The free bit of each piece in which a and b agree."""
-    return F.bitwise_not(a.bitwiseXOR(b) + F.lit(_HASHES)).bitwiseAND(F.lit(_FREE))
+    return _bound(line_units(line, steps), of_line)
 
 
 def edits_within(a: Column, b: Column, edits: int) -> Column:
-    """Whether two lines, whose sizes differ by `edits` at most, are that few edits apart.
+    """Whether two arrays of strings, whose sizes differ by `edits` at most, are that few edits apart.
 
-    One step per character of b updates a band of 2 * edits + 1 rows held in the bits of two
+    One step per item of b updates a band of 2 * edits + 1 rows held in the bits of two
     numbers: where the distance grows and where it falls from one row to the next.
     """
-    pad = "\x01" * edits  # so that the band starts inside the line
-    rows, text = F.split(F.concat(F.lit(pad), a), ""), F.split(F.concat(F.lit(pad), b), "")
+    pad = F.array_repeat(F.lit(""), edits)  # so that the band starts inside the line
+    rows, text = F.concat(pad, a), F.concat(pad, b)
     top, mask = 2 * edits, (1 << (2 * edits + 1)) - 1
 
     def step(s: Column, c: Column) -> Column:
@@ -119,78 +128,75 @@ def _bound(value: Column, f) -> Column:
     return F.get(F.transform(F.array(value), f), F.lit(0))
 
 
-def _without_common_start(pair: Column) -> Column:
-    """Lines a and b of a pair without most of what they share at the start, found by halving."""
-    a, b, size = pair["a"], pair["b"], F.greatest(F.length(pair["a"]), F.length(pair["b"]))
-    steps = F.transform(F.sequence(F.lit(1), F.lit(8)), lambda i: F.ceil(size / F.pow(F.lit(2), i)).cast("int"))
-    shared = F.aggregate(
-        steps, F.lit(0),
-        lambda p, n: p + F.when(F.substring(a, p + 1, n) == F.substring(b, p + 1, n), n).otherwise(F.lit(0)),
-    )
-    return _bound(shared, lambda p: F.struct(F.substring(a, p + 1, size).alias("a"), F.substring(b, p + 1, size).alias("b")))
+def _allowed(line: Column, steps: tuple[int, ...]) -> Column:
+    """How many edits a line allows."""
+    words = F.size(F.split(line, " "))
+    return F.greatest(F.lit(1), sum(((words >= step).cast("int") for step in steps), F.lit(0)))
 
 
-def lines_match(a: Column, b: Column, edits: int) -> Column:
-    """edits_within, after cutting what both lines share at either end."""
-    ends = _bound(F.struct(a.alias("a"), b.alias("b")), _without_common_start)
-    turned = _bound(ends, lambda p: F.struct(F.reverse(p["a"]).alias("a"), F.reverse(p["b"]).alias("b")))
-    return _bound(_bound(turned, _without_common_start), lambda p: edits_within(p["a"], p["b"], edits))
+def _alike(a: Column, b: Column, allowed: Column, most: int) -> Column:
+    """Whether two lines, given as units of one kind, are as few edits apart as allowed."""
+    # Each edit makes one new unit at most, which is quickly counted.
+    new = F.greatest(F.size(F.array_except(a, b)), F.size(F.array_except(b, a)), F.abs(F.size(a) - F.size(b)))
+    result = F.lit(False)
+    for edits in range(1, most + 1):
+        result = F.when(allowed == edits, edits_within(a, b, edits)).otherwise(result)
+    return F.when(new <= allowed, result).otherwise(False)
 
 
-def _near_lines(firsts: DataFrame, documents: DataFrame, edits: int) -> DataFrame:
+def _near_lines(firsts: DataFrame, documents: DataFrame, steps: tuple[int, ...], min_chars: int) -> DataFrame:
     """(row, at) of each distinct line that is a few edits from an earlier distinct line."""
     # Most lines share no segment with any other. Only the rest are looked at again.
     by_key = Window.partitionBy("key")
-    entries = firsts.where("keys is not null").select("row", "at", F.posexplode("keys").alias("i", "key"))
-    own = [is_own for _, _, is_own in segment_keys(F.lit(""), F.lit(0), edits)]
-    met = entries.select("row", "at", "key", F.get(F.array(*map(F.lit, own)), F.col("i")).cast("int").alias("own")).withColumns(
+    entries = firsts.select("row", "at", F.size("keys.own").alias("n_own"), F.posexplode(F.concat("keys.own", "keys.probes")).alias("i", "key"))
+    met = entries.select("row", "at", "key", (F.col("i") < F.col("n_own")).cast("int").alias("own")).withColumns(
         {"lines": F.count(F.lit(1)).over(by_key), "owners": F.sum("own").over(by_key)}
     )
     wanted = met.where("lines > 1 and owners > 0").select("row", "at").distinct().groupBy(F.col("row").alias("r")).agg(F.collect_list("at").alias("ats")).checkpoint()
-    texts = documents.join(checked_broadcast(wanted), F.col("row") == F.col("r")).select("doc_id", "row", _distinct_lines(F.col("text")).alias("lines"), "ats").select(
+    lines = documents.join(checked_broadcast(wanted), F.col("row") == F.col("r")).select("doc_id", "row", _distinct_lines(F.col("text")).alias("lines"), "ats").select(
         F.inline(F.transform("ats", lambda i: F.struct(F.struct("doc_id", "row", i.alias("at")).alias("id"), F.col("lines")[i].alias("line"))))
     )
+    line = F.struct(_allowed(F.col("line"), steps).alias("edits"), line_units(F.col("line"), steps).alias("units"))
+    lines = lines.select("id", line.alias("item"), segment_keys(F.col("line"), steps, min_chars).alias("keys")).checkpoint()
+    owners = lines.select("id", "item", F.explode("keys.own").alias("key"))
+    probes = lines.select("id", "item", F.explode(F.concat("keys.own", "keys.probes")).alias("key"))
+
+    def near(later: DataFrame, earlier: DataFrame) -> DataFrame:
+        pairs = later.join(earlier.select("key", F.col("id").alias("id2"), F.col("item").alias("item2")), "key").where("id > id2")
+        return pairs.where(_alike(F.col("item.units"), F.col("item2.units"), F.least("item.edits", "item2.edits"), len(steps))).select("id")
+
+    # Large families mostly lie around their first line. With those found, few lines are left to compare with all.
+    leaders = owners.groupBy("key").agg(F.min(F.struct("id", "item")).alias("first")).select("key", "first.*")
+    found = near(probes, leaders).distinct().checkpoint()
+    left = lines.join(found, "id", "left_anti").select("id").withColumnRenamed("id", "left_id")
+
+    def unsettled(side: DataFrame) -> DataFrame:
+        return side.join(left, F.col("id") == F.col("left_id"), "left_semi")
+
+    return found.union(near(unsettled(probes), owners)).union(near(unsettled(owners), probes)).distinct().select("id.row", "id.at")
+
 
-    size = F.length("line")
-    keys = F.array(*[F.struct(k.alias("key"), F.lit(d).alias("longer_by"), F.lit(o).alias("own")) for k, d, o in segment_keys(F.col("line"), size, edits)])
-    pieces = F.array(*[F.array(*[packed_pieces(F.col("line"), size - d, s) for s in shifts(d, edits)]) for d in range(edits + 1)])
-    # One set of pieces for each shift that this difference in length allows, as plain columns.
-    at_shift = {f"piece{j}": F.get(F.get("pieces", F.col("longer_by")), F.lit(j)) for j in range(edits + 1)}
-    found = texts.withColumns({"keys": keys, "pieces": pieces}).select("id", "line", "pieces", F.inline("keys")).withColumns(at_shift)
-    shorter = found.where("own").select("key", F.col("id").alias("id2"), F.col("line").alias("line2"), F.col("pieces")[0][edits // 2].alias("piece"))
-    agree = F.lit(0).cast("long")
-    for column in at_shift:
-        agree = agree.bitwiseOR(F.coalesce(_equal_pieces(F.col(column), F.col("piece")), F.lit(0)))
-    once = (F.col("longer_by") > 0) | (F.col("id") < F.col("id2"))
-    pairs = found.join(shorter, "key").where(once & (F.bit_count(agree) >= PIECES - edits)).select("id", "id2", "line", "line2").distinct()
-    near = pairs.where(lines_match(F.col("line"), F.col("line2"), edits))
-    return near.select(F.greatest("id", "id2").alias("id")).distinct().select("id.row", "id.at")
-
-
-def drop_repeated_lines(documents: DataFrame, edits: int = MAX_EDITS, min_chars: int = MIN_CHARS) -> DataFrame:
+def drop_repeated_lines(documents: DataFrame, steps: tuple[int, ...] = EDIT_STEPS, min_chars: int = MIN_CHARS) -> DataFrame:
     """Each document's text without the lines that an earlier document or line already has.
 
     documents has doc_id and text; other columns are kept. Lines come in order of doc_id,
-    then of their place in the text. A line goes if an earlier one is equal, or if both have
-    min_chars characters and are at most `edits` insertions, deletions or replacements apart.
-    Blank lines stay. Rows that repeat an id and its text count as one document, so they
-    all keep the same lines. Adds n_lines (lines that aren't blank) and n_removed. A null
-    text stays null and has no lines.
+    then of their place in the text. A line goes if an earlier one is equal or near. Lines of
+    steps[0] words or more are near if as few words are inserted, deleted or replaced as there
+    are steps up to the words of the shorter line. Lines of fewer words are near if both have
+    min_chars characters and one character is inserted, deleted or replaced. Blank lines stay.
+    Rows that repeat an id and its text count as one document, so they all keep the same lines.
+    Adds n_lines (lines that aren't blank) and n_removed. A null text stays null and has no lines.
     """
     rows = documents.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row"))
-    size = F.length("line")
-    keys = F.array(*[key for key, _, _ in segment_keys(F.col("line"), size, edits)])
-    # Written once: both the search for first lines and the removal of later ones read it.
     lines = rows.select("doc_id", "row", F.posexplode(_distinct_lines(F.col("text"))).alias("at", "line")).where(
         ~F.startswith("line", F.lit("\n"))
-    ).select(
-        "doc_id", "row", "at", F.xxhash64("line").alias("h1"), F.xxhash64(F.lit(1), "line").alias("h2"),
-        F.when(size >= min_chars, keys).alias("keys"),
-    ).checkpoint()
+    ).select("doc_id", "row", "at", F.xxhash64("line").alias("h1"), F.xxhash64(F.lit(1), "line").alias("h2"), "line")
+    by_line = lines.withColumn("keys", segment_keys(F.col("line"), steps, min_chars)).groupBy("h1", "h2")
+    keyed = by_line.agg(F.min(F.struct("doc_id", "row", "at", "keys")).alias("first")).select("first.*")
     firsts = lines.groupBy("h1", "h2").agg(
-        F.min(F.struct("doc_id", "row", "at", "keys")).alias("first"), F.count(F.lit(1)).alias("n")
+        F.min(F.struct("doc_id", "row", "at")).alias("first"), F.count(F.lit(1)).alias("n")
     ).select("h1", "h2", "n", "first.*")
-    near = _near_lines(firsts, rows, edits).select("row", "at", F.lit(True).alias("near"))
+    near = _near_lines(keyed, rows, steps, min_chars).select("row", "at", F.lit(True).alias("near"))
     gone = firsts.select("h1", "h2", "n", "row", "at").join(near, ["row", "at"], "left").where("n > 1 or near").select(
         "h1", "h2", "near", F.struct("row", "at").alias("first")
     )

@@ -25,9 +25,10 @@ def test_edit_distance(spark):
         a = "".join(rng.choice("abé") for _ in range(rng.randrange(14)))
         pairs.append((a, edited(rng, a, rng.randrange(5), "abé")))
     df = spark.createDataFrame(pairs, "a string, b string")
+    a, b = (F.filter(F.split(c, ""), lambda x: x != "") for c in "ab")
     for k in (1, 2, 4):
         close = df.where(F.abs(F.length("a") - F.length("b")) <= k)
-        assert close.where(edits_within(F.col("a"), F.col("b"), k) != (F.levenshtein("a", "b") <= k)).count() == 0
+        assert close.where(edits_within(a, b, k) != (F.levenshtein("a", "b") <= k)).count() == 0
 
 
 def distance(a, b):
@@ -39,7 +40,18 @@ def distance(a, b):
     return row[-1]
 
 
-def direct(docs, edits, min_chars):
+def near(a, b, steps, min_chars):
+    x, y = a.split(" "), b.split(" ")
+    if (len(x) >= steps[0]) != (len(y) >= steps[0]):
+        return False
+    if len(x) < steps[0]:
+        x, y, edits = a, b, int(min(len(a), len(b)) >= min_chars)
+    else:
+        edits = sum(min(len(x), len(y)) >= s for s in steps)
+    return abs(len(x) - len(y)) <= edits and distance(x, y) <= edits
+
+
+def direct(docs, steps, min_chars):
     seen, kept = [], {}
     for doc, text in sorted(set(docs), key=lambda d: (d[0] is not None, d[0] or 0)):
         out, n, lost = [], 0, 0
@@ -48,25 +60,43 @@ def direct(docs, edits, min_chars):
                 out.append("")
                 continue
             n += 1
-            near = any(x == line or (min(len(x), len(line)) >= min_chars and abs(len(x) - len(line)) <= edits and distance(x, line) <= edits) for x in seen)
+            known = any(x == line or near(x, line, steps, min_chars) for x in seen)
             seen.append(line)
-            lost += near
-            if not near:
+            lost += known
+            if not known:
                 out.append(line)
         kept[doc] = (None if text is None else "\n".join(out), n, lost)
     return sorted(((d, *kept[d]) for d, _ in docs), key=repr)
 
 
-@pytest.mark.parametrize("edits", [1, 2])
-def test_equals_direct_comparison(spark, edits):
-    rng = random.Random(edits)
-    lines = ["".join(rng.choice("abcdeé  ") for _ in range(rng.randrange(4, 60))) for _ in range(25)]
+def reworded(rng, line, times):
+    words = line.split(" ")
+    for _ in range(times):
+        p = rng.randrange(len(words) + 1)
+        words[p : p + rng.randrange(2)] = rng.choice([[], [rng.choice("abcde") * 2], [rng.choice("abcde")]])
+    return " ".join(words)
+
+
+@pytest.mark.parametrize("steps", [(10, 30, 80), (6, 9, 13), (5,)])
+def test_equals_direct_comparison(spark, steps):
+    rng = random.Random(len(steps))
+    lines = ["".join(rng.choice("abcdeé  ") for _ in range(rng.randrange(4, 60))) for _ in range(20)]
+    lines += [" ".join(rng.choice(["aa", "b", "cé", "dd", "e"]) for _ in range(rng.randrange(4, 100))) for _ in range(20)]
     docs = []
-    for i in range(70):
-        picked = [edited(rng, rng.choice(lines), rng.choice([0, 0, 1, 1, 2, 3])) for _ in range(rng.randrange(5))]
+    for i in range(90):
+        picked = [edited(rng, rng.choice(lines), rng.choice([0, 0, 1, 1, 2])) for _ in range(rng.randrange(3))]
+        picked += [reworded(rng, rng.choice(lines), rng.randrange(6)) for _ in range(rng.randrange(4))]
         docs.append((i, "\n".join(picked + rng.choice([[], ["", "  "]]))))
     docs += [(100, None), (101, ""), (102, "\n\n"), (None, lines[0] + "\nfirst of all"), docs[3], (104, "x" * 30 + "\n" + "x" * 31 + "\n" + "x" * 30)]
     df = spark.createDataFrame([(*d, 5) for d in docs], "doc_id long, text string, n_lines int")
-    got = drop_repeated_lines(df, edits, 12).select("doc_id", "text", "n_lines", "n_removed")
-    assert sorted(map(tuple, got.collect()), key=repr) == direct(docs, edits, 12)
+    got = drop_repeated_lines(df, steps, 12).select("doc_id", "text", "n_lines", "n_removed")
+    assert sorted(map(tuple, got.collect()), key=repr) == direct(docs, steps, 12)
     assert drop_repeated_lines(df.limit(0)).count() == 0
+
+
+def test_a_changed_word_and_numbered_lines(spark):
+    line = "The council of the old town will meet on the first Monday of March at nine in the morning"
+    rows = [(1, line), (2, line.replace("March", "April")), (3, "We met them in March"), (4, "We met them in April")]
+    rows += [(10 + i, f"Entry number {i} of the long list of all things that were found in the house") for i in range(50)]
+    got = drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).where("n_removed = 0")
+    assert sorted(r.doc_id for r in got.collect()) == [1, 3, 4, 10]
