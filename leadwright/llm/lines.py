@@ -134,6 +134,11 @@ def _allowed(line: Column, steps: tuple[int, ...]) -> Column:
     return F.greatest(F.lit(1), sum(((words >= step).cast("int") for step in steps), F.lit(0)))
 
 
+def _sketch(units: Column) -> Column:
+    """One bit for each of 64 groups of units: whether their number is odd. An edit turns two bits at most."""
+    return F.aggregate(units, F.lit(0).cast("long"), lambda s, u: s.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), F.xxhash64(u).bitwiseAND(F.lit(63)).cast("int"))))
+
+
 def _alike(a: Column, b: Column, allowed: Column, most: int) -> Column:
     """Whether two lines, given as units of one kind, are as few edits apart as allowed."""
     # Each edit makes one new unit at most, which is quickly counted.
@@ -156,24 +161,30 @@ def _near_lines(firsts: DataFrame, documents: DataFrame, steps: tuple[int, ...],
     lines = documents.join(checked_broadcast(wanted), F.col("row") == F.col("r")).select("doc_id", "row", _distinct_lines(F.col("text")).alias("lines"), "ats").select(
         F.inline(F.transform("ats", lambda i: F.struct(F.struct("doc_id", "row", i.alias("at")).alias("id"), F.col("lines")[i].alias("line"))))
     )
-    line = F.struct(_allowed(F.col("line"), steps).alias("edits"), line_units(F.col("line"), steps).alias("units"))
-    lines = lines.select("id", line.alias("item"), segment_keys(F.col("line"), steps, min_chars).alias("keys")).checkpoint()
-    owners = lines.select("id", "item", F.explode("keys.own").alias("key"))
-    probes = lines.select("id", "item", F.explode(F.concat("keys.own", "keys.probes")).alias("key"))
-
-    def near(later: DataFrame, earlier: DataFrame) -> DataFrame:
-        pairs = later.join(earlier.select("key", F.col("id").alias("id2"), F.col("item").alias("item2")), "key").where("id > id2")
-        return pairs.where(_alike(F.col("item.units"), F.col("item2.units"), F.least("item.edits", "item2.edits"), len(steps))).select("id")
+    lines = lines.select(
+        "id", "line", _allowed(F.col("line"), steps).alias("edits"), _sketch(line_units(F.col("line"), steps)).alias("sketch"),
+        segment_keys(F.col("line"), steps, min_chars).alias("keys"),
+    ).checkpoint()
+    owners = lines.select("id", "edits", "sketch", F.explode("keys.own").alias("key"))
+    probes = lines.select("id", "edits", "sketch", F.explode(F.concat("keys.own", "keys.probes")).alias("key"))
+
+    def met_earlier(later: DataFrame, earlier: DataFrame) -> DataFrame:
+        """Lines that share a key with an earlier one, where their sketches let them be near."""
+        pairs = later.join(earlier.toDF("id2", "edits2", "sketch2", "key"), "key")
+        allowed = F.least("edits", "edits2")
+        return pairs.where((F.col("id") > F.col("id2")) & (F.bit_count(F.col("sketch").bitwiseXOR(F.col("sketch2"))) <= 2 * allowed)).select("id", "id2", allowed.alias("allowed"))
+
+    def near(pairs: DataFrame) -> DataFrame:
+        both = pairs.distinct().join(lines.select("id", "line"), "id").join(lines.select(F.col("id").alias("id2"), F.col("line").alias("line2")), "id2")
+        units = (line_units(F.col(c), steps) for c in ("line", "line2"))
+        return both.where(_alike(*units, F.col("allowed"), len(steps))).select("id").distinct()
 
     # Large families mostly lie around their first line. With those found, few lines are left to compare with all.
-    leaders = owners.groupBy("key").agg(F.min(F.struct("id", "item")).alias("first")).select("key", "first.*")
-    found = near(probes, leaders).distinct().checkpoint()
-    left = lines.join(found, "id", "left_anti").select("id").withColumnRenamed("id", "left_id")
-
-    def unsettled(side: DataFrame) -> DataFrame:
-        return side.join(left, F.col("id") == F.col("left_id"), "left_semi")
-
-    return found.union(near(unsettled(probes), owners)).union(near(unsettled(owners), probes)).distinct().select("id.row", "id.at")
+    leaders = owners.groupBy("key").agg(F.min(F.struct("id", "edits", "sketch")).alias("first")).select("first.*", "key")
+    found = near(met_earlier(probes, leaders)).checkpoint()
+    left = lines.join(found, "id", "left_anti").select("id")
+    pairs = met_earlier(probes.join(left, "id", "left_semi"), owners).union(met_earlier(owners.join(left, "id", "left_semi"), probes))
+    return found.union(near(pairs)).select("id.row", "id.at")
 
 
 def drop_repeated_lines(documents: DataFrame, steps: tuple[int, ...] = EDIT_STEPS, min_chars: int = MIN_CHARS) -> DataFrame:
