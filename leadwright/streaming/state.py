@@ -38,8 +38,9 @@ def merge_export(spark: SparkSession, export: DataFrame, state_dir: str, buckets
         touched = incoming.select("bucket").distinct()
         current = spark.read.parquet(state_dir).join(F.broadcast(touched), "bucket", "left_semi")
     merged = merge_state(current, incoming.drop("bucket")).withColumn("bucket", bucket).checkpoint()
+    # Each bucket's rows go to one task, or to a few if they are many, and not to a file from every task.
     (
-        merged.write.mode("overwrite")
+        merged.hint("rebalance", F.col("bucket")).write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("bucket")
         .parquet(state_dir)
@@ -47,18 +48,17 @@ def merge_export(spark: SparkSession, export: DataFrame, state_dir: str, buckets
 
 
 def upsert_exports(spark: SparkSession, exports_dir: str, state_dir: str, pattern: str = "*.parquet") -> DataFrame:
-    """Merge every export file landing in exports_dir into the state table, once each.
+    """Merge every export landing in exports_dir into the state table, once each.
 
-    Each micro-batch is merged by merge_export; the stream checkpoint records merged
-    files, and a replayed batch leaves the state unchanged.
+    An export is a Parquet file or a folder of them whose name matches pattern. All that wait
+    are merged together by merge_export, as their order doesn't matter. The stream checkpoint
+    records merged files, and a replayed batch leaves the state unchanged.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         merge_export(spark, batch, state_dir)
 
-    stream = spark.readStream.schema(SNAPSHOT_SCHEMA).option("pathGlobFilter", pattern).option(
-        "maxFilesPerTrigger", 1
-    ).parquet(exports_dir)
+    stream = spark.readStream.schema(SNAPSHOT_SCHEMA).parquet(f"{exports_dir}/{pattern}")
     query = (
         stream.writeStream.foreachBatch(handle)
         .option("checkpointLocation", f"{state_dir}_checkpoint")

@@ -108,3 +108,17 @@ def test_totals_too_large_for_a_bigint_are_null(spark):
     names = "owner string, owner_id string, leads long, units decimal(38,0), square_feet decimal(38,0)"
     parts = spark.createDataFrame(rows, names)
     assert tuple(arrival._owner_totals(parts).first()) == ("Ana", "1", 3, None, 11)
+
+
+def test_streams_read_tables_stored_as_folders(spark, tmp_path):
+    t = Tables(spark, data_dir("sf0.001"))
+    for name in ("workbooks", "lead_snapshot"):
+        t.read(name).repartition(3).write.parquet(f"{tmp_path}/{name}.parquet")
+    days = arrival.arrivals_by_day(spark, t, str(tmp_path), f"{tmp_path}/out")
+    assert days.agg(F.sum("files")).first()[0] == t.workbooks().count()
+    state_dir = f"{tmp_path}/state/leads"
+    got = state.upsert_exports(spark, str(tmp_path), state_dir, pattern="lead_snapshot*.parquet")
+    want = delivery.latest_lead_snapshot(spark, data_dir("sf0.001"))
+    assert rows_of_spark(got, got.columns) == rows_of_spark(want, got.columns)
+    # A bucket's rows are written by one task.
+    assert all(len(list(b.glob("*.parquet"))) == 1 for b in (tmp_path / "state/leads").glob("bucket=*"))
