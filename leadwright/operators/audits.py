@@ -14,7 +14,8 @@ from leadwright.functions.dates import utc_day
 from leadwright.functions.text import compact_key, match_key, pool_members
 from leadwright.operators.components import connected_components
 from leadwright.operators.joins import checked_broadcast
-from leadwright.schema import BUSINESS_COLUMNS
+from leadwright.schema import BUSINESS_COLUMNS, KEY_COLUMNS
+from leadwright.sources.tables import distinct_rows
 
 
 def territory_rule_audit(territories: DataFrame, owners: DataFrame) -> DataFrame:
@@ -66,7 +67,7 @@ def repeat_permits(rows: DataFrame) -> DataFrame:
 def _row_hashes(rows: DataFrame) -> DataFrame:
     cells = [F.col("row_id")] + [F.col(c) for c in BUSINESS_COLUMNS]
     return rows.select(
-        "source_file",
+        *KEY_COLUMNS,
         F.xxhash64(*cells).alias("_h1"),
         F.hash(*[F.coalesce(c.cast("string"), F.lit("\u0000null")) for c in cells]).alias("_h2"),
     )
@@ -77,9 +78,10 @@ def repeat_workbooks(rows: DataFrame, workbooks: DataFrame) -> DataFrame:
 
     Each file gets an order-independent fingerprint (row count, XOR and sums of two row
     hashes); files sharing a fingerprint are then compared row by row, so a hash
-    collision can never report a false repeat.
+    collision can never report a false repeat. Only the hashes of all rows are shuffled, and
+    the cells of these few files. Landing replays are allowed in rows.
     """
-    hashed = _row_hashes(rows)
+    hashed = distinct_rows(_row_hashes(rows))
     fp = hashed.groupBy("source_file").agg(
         F.count("*").alias("n_rows"),
         F.bit_xor("_h1").alias("_x1"),
@@ -92,8 +94,10 @@ def repeat_workbooks(rows: DataFrame, workbooks: DataFrame) -> DataFrame:
     first = F.min(F.struct(F.col("arrived_at").isNull(), "arrived_at", "source_file")).over(group)
     cand = fp.withColumn("original", first["source_file"]).where(F.col("original") != F.col("source_file"))
     cand = cand.select("source_file", "original", "n_rows")
-    left = rows.join(cand.select("source_file", "original"), "source_file")
-    right = rows.select(
+    alike = cand.select(F.explode(F.array("source_file", "original")).alias("source_file")).distinct()
+    compared = distinct_rows(rows.join(checked_broadcast(alike, bound=workbooks), "source_file", "left_semi"))
+    left = compared.join(cand.select("source_file", "original"), "source_file")
+    right = compared.select(
         F.col("source_file").alias("original"),
         F.col("row_id").alias("_rid"),
         *[F.col(c).alias(f"_o_{c}") for c in BUSINESS_COLUMNS],

@@ -33,8 +33,7 @@ def repeat_permits(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repeat_workbooks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Workbooks that repeat an earlier workbook cell for cell, and which one."""
     t = Tables(spark, tables_dir)
-    rows = distinct_rows(t.permits().select(*KEY_COLUMNS, *BUSINESS_COLUMNS))
-    return A.repeat_workbooks(rows, t.workbooks())
+    return A.repeat_workbooks(t.permits().select(*KEY_COLUMNS, *BUSINESS_COLUMNS), t.workbooks())
 
 
 def late_workbooks(spark: SparkSession, tables_dir: str, max_days: int = 90) -> DataFrame:
