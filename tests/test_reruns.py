@@ -77,3 +77,19 @@ def test_rest_of_a_body_keeps_its_records_as_they_were(spark):
                                     "source_file string, target string, batch_no long, http_status int")
     (rest,) = D.open_bodies(outbox, earlier, answers).collect()
     assert tuple(rest) == ("f", "permit_records", 5, 1, [8], f'{{"data":[{record}],"trigger":["workflow"]}}')
+
+
+def test_runs_share_partitions_and_keep_other_files(spark, tmp_path):
+    def write(names, value, outcome):
+        frame = spark.createDataFrame([(f, value, outcome) for f in names], "source_file string, value int, outcome string")
+        return pipeline._replace_files(frame.repartition(8), frame, f"{tmp_path}/t", "outcome")
+
+    names = [f"f{i}" for i in range(1000)]
+    first = write(names, 1, "a")
+    # Many files make few partitions, each written by one task.
+    assert len(list(tmp_path.glob("t/outcome=a/*/*.parquet"))) <= pipeline.FILE_GROUPS
+    schema = first.schema
+    assert write(names[:3], 2, "a").count() == 3
+    assert write(names[3:5], 3, "b").count() == 2
+    got = {r["source_file"]: r["value"] for r in pipeline.current_rows(spark, f"{tmp_path}/t", schema).collect()}
+    assert got == {f: 2 if i < 3 else 3 if i < 5 else 1 for i, f in enumerate(names)}
