@@ -245,3 +245,36 @@ def test_date_cells_read_as_text():
         ["2024-01-05 00:00:00", "12"],
         ["2024-01-05 12:30:00"],
     ]
+
+
+def test_sheets_longer_than_a_chunk_keep_every_row():
+    import io
+
+    # Made-up cells; a few need rare escapes.
+    rows = [[f"r{i}", "_x0041_\x01" if i % 4000 == 0 else "a<&b", None] for i in range(12_001)]
+    buf = io.BytesIO()
+    assert xlsx.save_workbook(buf, "S", ["A", "B", "C"], iter(rows), sheet_rows=7_000) == len(rows)
+    got = [r for name in ("S", "S (2)") for r in list(xlsx.read_rows(buf.getvalue(), name))[1:]]
+    assert got == [r[:2] for r in rows]
+
+
+def test_no_body_waits_for_a_free_task(spark, tmp_path):
+    outbox = spark.createDataFrame([("f", "leads", 0, 1, [1], "{}")], D.OUTBOX_SCHEMA)
+    sent = D.send_bodies(D.pending_bodies(outbox, None), lambda target, body: (201, "{}"), str(tmp_path), 0)
+    assert sent.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+
+
+def test_permit_records_carry_only_their_cells(spark):
+    plan = delivery.permit_records(spark, data_dir("sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
+    assert "applicant_name" in plan and "architect_mobile" not in plan
+
+
+def test_replayed_rows_do_not_hide_a_repeated_workbook(spark):
+    from leadwright.operators import audits
+
+    # Made-up rows; one of a.xlsx landed twice.
+    rows = spark.createDataFrame([("a.xlsx", 1), ("a.xlsx", 1), ("b.xlsx", 1), ("c.xlsx", 2)], "source_file string, row_id long")
+    rows = rows.withColumns({c: F.lit("x") for c in BUSINESS_COLUMNS})
+    books = spark.createDataFrame([("a.xlsx", 2), ("b.xlsx", 1), ("c.xlsx", 3)], "source_file string, arrived_at int")
+    books = books.withColumn("arrived_at", F.timestamp_seconds("arrived_at"))
+    assert [tuple(r) for r in audits.repeat_workbooks(rows, books).collect()] == [("a.xlsx", "b.xlsx", 1)]
