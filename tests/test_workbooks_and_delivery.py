@@ -278,3 +278,24 @@ def test_replayed_rows_do_not_hide_a_repeated_workbook(spark):
     books = spark.createDataFrame([("a.xlsx", 2), ("b.xlsx", 1), ("c.xlsx", 3)], "source_file string, arrived_at int")
     books = books.withColumn("arrived_at", F.timestamp_seconds("arrived_at"))
     assert [tuple(r) for r in audits.repeat_workbooks(rows, books).collect()] == [("a.xlsx", "b.xlsx", 1)]
+
+
+def test_workbooks_saved_from_landed_rows_and_ingested_again(spark):
+    # Made-up names with characters that folder names of partitions spell in another way.
+    full, bare, unknown = "a=b %41 #é.xlsx", "bare.xlsx", "unknown.xlsx"
+    heads = spark.createDataFrame(
+        [(full, "x", full, "S", ["Mobile No.", "Other", "Area Name"], True), (bare, "x", bare, "S", ["Area Name"], True),
+         ("none.xlsx", "x", "none.xlsx", "S", ["Area Name"], False)],
+        "source_file string, outcome string, path string, sheet_name string, headers array<string>, if_empty boolean",
+    )
+    landed = [(full, i, f"a{i}" if i % 3 else "") for i in (*range(1, 31), 7, 30)] + [(unknown, 1, "a")]
+    rows = spark.createDataFrame(landed, "source_file string, row_id long, area_name string")
+    rows = rows.withColumns({c: F.lit("x" if c == "mobile" else None).cast("string") for c in BUSINESS_COLUMNS if c != "area_name"})
+    folder, out = tempfile.mkdtemp(prefix="books-"), tempfile.mkdtemp(prefix="ingested-")
+    written = W.save_workbooks(heads, rows.withColumn("outcome", F.lit("x")), folder).collect()
+    assert {(r["source_file"], r["n_rows"]) for r in written} == {(full, 30), (bare, 0)}
+    for _ in range(2):
+        got = W.ingest_workbooks(spark, folder, None, out).select("source_file", "row_id", "area_name", "mobile", "email").collect()
+        assert sorted(map(tuple, got)) == [(full, i, f"a{i}" if i % 3 else None, "x", None) for i in range(1, 31)]
+    # Reading a file again replaced the one file of its partition.
+    assert [len(os.listdir(f"{out}/{part}")) for part in os.listdir(out)] == [1, 1]
