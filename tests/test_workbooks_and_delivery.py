@@ -299,3 +299,16 @@ def test_workbooks_saved_from_landed_rows_and_ingested_again(spark):
         assert sorted(map(tuple, got)) == [(full, i, f"a{i}" if i % 3 else None, "x", None) for i in range(1, 31)]
     # Reading a file again replaced the one file of its partition.
     assert [len(os.listdir(f"{out}/{part}")) for part in os.listdir(out)] == [1, 1]
+
+
+def _plan(df) -> list[str]:
+    return [line.strip(" :+-*0123456789()") for line in df._jdf.queryExecution().executedPlan().toString().splitlines()]
+
+
+def test_replays_are_removed_without_sorting_what_a_task_reads(spark):
+    rows = spark.createDataFrame([("a.xlsx", 1, "x"), ("a.xlsx", 1, "x"), ("a.xlsx", 2, "y")], "source_file string, row_id long, record string")
+    distinct = distinct_rows(rows)
+    plan = _plan(distinct)
+    shuffle = next(i for i, step in enumerate(plan) if step.startswith("Exchange"))
+    assert not [step for step in plan[shuffle:] if step.startswith(("Sort", "HashAggregate", "ObjectHashAggregate"))]
+    assert sorted(map(tuple, distinct.collect())) == [("a.xlsx", 1, "x"), ("a.xlsx", 2, "y")]
