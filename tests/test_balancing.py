@@ -111,3 +111,14 @@ def test_worked_examples(spark):
     assert got[("one", 1)] == "A"
     assert [got[("five", i)] for i in range(1, 6)] == ["A", "A", "A", "B", "B"]
     assert [got[("two", i)] for i in (4, 9)] == ["A", "B"]
+
+
+def test_ranks_and_replays_share_one_sort(spark):
+    rules = spark.createDataFrame([(1, "Adyar", "A / B")], "rule_order int, area string, pool string")
+    rows = spark.createDataFrame([("f", i, "Adyar", f"p{i}") for i in (3, 1, 1, 2, 3)], "source_file string, row_id long, area_name string, permit_no string")
+    kept: list = []
+    out = assign_owners(route_territory(rows, rules), persisted=kept).select("row_id", "permit_no", "owner", "pool_rank", "seq")
+    assert sorted(map(tuple, out.collect())) == [(1, "p1", "A", 0, 0), (2, "p2", "A", 1, 1), (3, "p3", "B", 2, 2)]
+    # The rules are grouped by area, but the rows are not grouped to remove their replays.
+    assert "Aggregate(key=[source_file" not in kept[0]._jdf.queryExecution().withCachedData().toString()
+    kept[0].unpersist()
