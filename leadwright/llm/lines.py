@@ -3,7 +3,11 @@
 Lines are compared word by word, and longer lines may differ in more words. Near copies are
 found by a join on segments. With at most k edits between two lines, one of k + 1 segments of
 the shorter stands unchanged in the longer, shifted by a known few places. Pairs that share
-such a segment are verified by a banded, bit-parallel edit distance.
+such a segment are verified by their edit distance.
+
+For this each word is coded as one character, so a segment is a plain substring and Spark's
+levenshtein compares lines. Where two words of a pair share a character, the words themselves
+are compared.
 """
 
 from __future__ import annotations
@@ -25,51 +29,56 @@ def shifts(longer_by: int, edits: int) -> range:
     return range(-spare, longer_by + spare + 1)
 
 
-def line_units(line: Column, steps: tuple[int, ...]) -> Column:
-    """What a line is compared by: its words, or its characters if the words are few."""
-    words = F.split(line, " ")
-    return F.when(F.size(words) >= steps[0], words).otherwise(F.split(line, ""))
+def _is_long(words: Column, steps: tuple[int, ...]) -> Column:
+    """Whether a line is compared by its words. Those of few words are compared by their characters."""
+    return F.size(words) >= steps[0]
 
 
-def _segment(units: Column, size: Column, i: int, of: int, shift: int) -> Column:
-    """The i-th of `of` segments of a line of the given size, read `shift` places further right."""
-    start, end = F.floor(size * i / of).cast("int"), F.floor(size * (i + 1) / of).cast("int")
-    return F.slice(units, start + 1 + shift, end - start)
+def short_code(line: Column, steps: tuple[int, ...]) -> Column:
+    """Whether a line is compared by words, and a text with one character for each word or character to compare.
 
+    Equal words have equal characters. Different words may share one, so lines that meet by their codes must be verified.
+    """
+    def letter(word: Column) -> Column:
+        return F.call_function("chr", F.xxhash64(word).bitwiseAND(F.lit(127)))
 
-def _keys(units: Column, size: Column, kind: str, edits: int, longer_by: int) -> tuple[list[Column], list[Column]]:
-    """Keys of the segments under which a line of this size is found, and of those under which it finds others."""
-    own, probes, target = [], [], size - longer_by
-    for i in range(edits + 1):
-        for s in shifts(longer_by, edits):
-            if abs(s) <= i and abs(longer_by - s) <= edits - i:
-                key = F.xxhash64(F.lit(kind), target, F.lit(i), _segment(units, target, i, edits + 1, s))
-                (own if longer_by == s == 0 else probes).append(key)
-    return own, probes
+    return _bound(F.split(line, " "), lambda words: F.struct(
+        _is_long(words, steps).alias("by_words"),
+        F.when(_is_long(words, steps), F.array_join(F.transform(words, letter), "")).otherwise(line).alias("code"),
+    ))
 
 
-def segment_keys(line: Column, steps: tuple[int, ...], min_chars: int) -> Column:
-    """Own keys and probing keys of a line: two lines meet where a key of one is an own key of the other.
+def _cuts(steps: tuple[int, ...], min_chars: int) -> Column:
+    """Every segment that a line is found under (own) or finds others by, with the sizes of the shorter line it is for.
 
-    The shorter of two lines decides how many edits are allowed, and so how it is cut.
+    The shorter of two lines decides how many edits are allowed, and so how both are cut.
     """
-    def of_line(units: Column) -> Column:
-        size = F.size(units)
-
-        def keys(kind: str, levels: list[tuple[int, int | None]]) -> Column:
-            own, probes = [], []
-            for edits, (least, below) in enumerate(levels, 1):
-                for longer_by in range(edits + 1):
-                    fits = (size - longer_by >= least) & (F.lit(True) if below is None else size - longer_by < below)
-                    for found, made in zip((own, probes), _keys(units, size, kind, edits, longer_by), strict=True):
-                        if made:
-                            found.append(F.when(fits, F.array(*made)).otherwise(F.array().cast("array<bigint>")))
-            return F.struct(F.concat(*own).alias("own"), F.concat(*probes).alias("probes"))
-
-        by_words = F.size(F.split(line, " ")) >= steps[0]
-        return F.when(by_words, keys("words", list(zip(steps, [*steps[1:], None], strict=True)))).otherwise(keys("characters", [(min_chars, None)]))
-
-    return _bound(line_units(line, steps), of_line)
+    levels = [(True, edits, *sizes) for edits, sizes in enumerate(zip(steps, [*steps[1:], 2**31 - 1], strict=True), 1)]
+    cuts = []
+    for by_words, edits, least, below in [*levels, (False, 1, min_chars, 2**31 - 1)]:
+        for longer_by in range(edits + 1):
+            for i in range(edits + 1):
+                for shift in shifts(longer_by, edits):
+                    if abs(shift) <= i and abs(longer_by - shift) <= edits - i:
+                        cut = {"for_words": by_words, "least": least, "below": below, "longer_by": longer_by, "i": i, "of": edits + 1, "shift": shift}
+                        cuts.append(F.struct(*(F.lit(v).alias(k) for k, v in cut.items()), F.lit(longer_by == shift == 0).alias("own")))
+    return F.array(*cuts)
+
+
+def with_keys(lines: DataFrame, steps: tuple[int, ...], min_chars: int) -> DataFrame:
+    """A row for each key of each line, given by its short code. Adds key and own.
+
+    Two lines meet where a key of one is an own key of the other.
+    """
+    size = F.length("code") - F.col("cut.longer_by")
+    start, end = (F.floor(size * i / F.col("cut.of")).cast("int") for i in (F.col("cut.i"), F.col("cut.i") + 1))
+    segment = F.substring("code", start + 1 + F.col("cut.shift"), end - start)
+    return lines.withColumn("cut", F.explode(_cuts(steps, min_chars))).where(
+        (F.col("by_words") == F.col("cut.for_words")) & (size >= F.col("cut.least")) & (size < F.col("cut.below"))
+    ).select(
+        *(c for c in lines.columns if c not in ("by_words", "code")),
+        F.xxhash64("by_words", size, "cut.i", segment).alias("key"), F.col("cut.own").alias("own"),
+    )
 
 
 def edits_within(a: Column, b: Column, edits: int) -> Column:
@@ -134,39 +143,51 @@ def _allowed(line: Column, steps: tuple[int, ...]) -> Column:
     return F.greatest(F.lit(1), sum(((words >= step).cast("int") for step in steps), F.lit(0)))
 
 
-def _sketch(units: Column) -> Column:
-    """One bit for each of 64 groups of units: whether their number is odd. An edit turns two bits at most."""
-    return F.aggregate(units, F.lit(0).cast("long"), lambda s, u: s.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), F.xxhash64(u).bitwiseAND(F.lit(63)).cast("int"))))
+def _sketch(code: Column) -> Column:
+    """One bit for each of 64 groups of characters: whether their number is odd. An edit turns two bits at most."""
+    return F.aggregate(F.split(code, ""), F.lit(0).cast("long"), lambda s, u: s.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), F.xxhash64(u).bitwiseAND(F.lit(63)).cast("int"))))
+
+
+def long_code(line: Column, steps: tuple[int, ...]) -> Column:
+    """Like the short code, with a million characters, so that few lines have two words of one character."""
+    def letter(word: Column) -> Column:
+        # Ten bits in each half of a surrogate pair.
+        return F.hex(F.xxhash64(word).bitwiseAND(F.lit(0x03FF03FF)).bitwiseOR(F.lit(0xD800DC00)))
+
+    words = F.split(line, " ")
+    return F.when(_is_long(words, steps), F.decode(F.unhex(F.array_join(F.transform(words, letter), "")), "UTF-16BE")).otherwise(line)
 
 
-def _alike(a: Column, b: Column, allowed: Column, most: int) -> Column:
-    """Whether two lines, given as units of one kind, are as few edits apart as allowed."""
-    # Each edit makes one new unit at most, which is quickly counted.
-    new = F.greatest(F.size(F.array_except(a, b)), F.size(F.array_except(b, a)), F.abs(F.size(a) - F.size(b)))
+def _alike(pairs: DataFrame, steps: tuple[int, ...]) -> DataFrame:
+    """Pairs of lines that are as few edits apart as allowed. Both have a line and its long code."""
+    # Codes are never further apart than their lines.
+    close = pairs.where(F.call_function("levenshtein", F.col("code"), F.col("code2"), F.col("allowed")) >= 0)
+    a, b = F.split("line", " "), F.split("line2", " ")
+    by_words = _is_long(a, steps)
+    # They are just as far apart if no two words of the pair share a character.
+    exact = F.size(F.array_union(a, b)) == F.size(F.array_union(F.split("code", ""), F.split("code2", "")))
     result = F.lit(False)
-    for edits in range(1, most + 1):
-        result = F.when(allowed == edits, edits_within(a, b, edits)).otherwise(result)
-    return F.when(new <= allowed, result).otherwise(False)
+    for edits in range(1, len(steps) + 1):
+        result = F.when(F.col("allowed") == edits, edits_within(a, b, edits)).otherwise(result)
+    return close.where(F.when(~by_words | exact, True).otherwise(result))
 
 
 def _near_lines(firsts: DataFrame, documents: DataFrame, steps: tuple[int, ...], min_chars: int) -> DataFrame:
     """(row, at) of each distinct line that is a few edits from an earlier distinct line."""
     # Most lines share no segment with any other. Only the rest are looked at again.
     by_key = Window.partitionBy("key")
-    entries = firsts.select("row", "at", F.size("keys.own").alias("n_own"), F.posexplode(F.concat("keys.own", "keys.probes")).alias("i", "key"))
-    met = entries.select("row", "at", "key", (F.col("i") < F.col("n_own")).cast("int").alias("own")).withColumns(
+    met = with_keys(firsts, steps, min_chars).withColumn("own", F.col("own").cast("int")).withColumns(
         {"lines": F.count(F.lit(1)).over(by_key), "owners": F.sum("own").over(by_key)}
     )
     wanted = met.where("lines > 1 and owners > 0").select("row", "at").distinct().groupBy(F.col("row").alias("r")).agg(F.collect_list("at").alias("ats")).checkpoint()
     lines = documents.join(checked_broadcast(wanted), F.col("row") == F.col("r")).select("doc_id", "row", _distinct_lines(F.col("text")).alias("lines"), "ats").select(
         F.inline(F.transform("ats", lambda i: F.struct(F.struct("doc_id", "row", i.alias("at")).alias("id"), F.col("lines")[i].alias("line"))))
     )
-    lines = lines.select(
-        "id", "line", _allowed(F.col("line"), steps).alias("edits"), _sketch(line_units(F.col("line"), steps)).alias("sketch"),
-        segment_keys(F.col("line"), steps, min_chars).alias("keys"),
+    lines = lines.select("id", "line", _allowed(F.col("line"), steps).alias("edits"), short_code(F.col("line"), steps).alias("short")).select(
+        "id", "line", "edits", "short.*", _sketch(F.col("short.code")).alias("sketch"), long_code(F.col("line"), steps).alias("long_code")
     ).checkpoint()
-    owners = lines.select("id", "edits", "sketch", F.explode("keys.own").alias("key"))
-    probes = lines.select("id", "edits", "sketch", F.explode(F.concat("keys.own", "keys.probes")).alias("key"))
+    probes = with_keys(lines.select("id", "edits", "sketch", "by_words", "code"), steps, min_chars)
+    owners, probes = probes.where("own").drop("own"), probes.drop("own")
 
     def met_earlier(later: DataFrame, earlier: DataFrame) -> DataFrame:
         """Lines that share a key with an earlier one, where their sketches let them be near."""
@@ -175,9 +196,9 @@ def _near_lines(firsts: DataFrame, documents: DataFrame, steps: tuple[int, ...],
         return pairs.where((F.col("id") > F.col("id2")) & (F.bit_count(F.col("sketch").bitwiseXOR(F.col("sketch2"))) <= 2 * allowed)).select("id", "id2", allowed.alias("allowed"))
 
     def near(pairs: DataFrame) -> DataFrame:
-        both = pairs.distinct().join(lines.select("id", "line"), "id").join(lines.select(F.col("id").alias("id2"), F.col("line").alias("line2")), "id2")
-        units = (line_units(F.col(c), steps) for c in ("line", "line2"))
-        return both.where(_alike(*units, F.col("allowed"), len(steps))).select("id").distinct()
+        coded = lines.select("id", "line", F.col("long_code").alias("code"))
+        both = pairs.distinct().join(coded, "id").join(coded.toDF("id2", "line2", "code2"), "id2")
+        return _alike(both, steps).select("id").distinct()
 
     # Large families mostly lie around their first line. With those found, few lines are left to compare with all.
     leaders = owners.groupBy("key").agg(F.min(F.struct("id", "edits", "sketch")).alias("first")).select("first.*", "key")
@@ -202,12 +223,12 @@ def drop_repeated_lines(documents: DataFrame, steps: tuple[int, ...] = EDIT_STEP
     lines = rows.select("doc_id", "row", F.posexplode(_distinct_lines(F.col("text"))).alias("at", "line")).where(
         ~F.startswith("line", F.lit("\n"))
     ).select("doc_id", "row", "at", F.xxhash64("line").alias("h1"), F.xxhash64(F.lit(1), "line").alias("h2"), "line")
-    by_line = lines.withColumn("keys", segment_keys(F.col("line"), steps, min_chars)).groupBy("h1", "h2")
-    keyed = by_line.agg(F.min(F.struct("doc_id", "row", "at", "keys")).alias("first")).select("first.*")
+    by_line = lines.withColumn("short", short_code(F.col("line"), steps)).groupBy("h1", "h2")
+    coded = by_line.agg(F.min(F.struct("doc_id", "row", "at", "short")).alias("first")).select("first.row", "first.at", "first.short.*")
     firsts = lines.groupBy("h1", "h2").agg(
         F.min(F.struct("doc_id", "row", "at")).alias("first"), F.count(F.lit(1)).alias("n")
     ).select("h1", "h2", "n", "first.*")
-    near = _near_lines(keyed, rows, steps, min_chars).select("row", "at", F.lit(True).alias("near"))
+    near = _near_lines(coded, rows, steps, min_chars).select("row", "at", F.lit(True).alias("near"))
     gone = firsts.select("h1", "h2", "n", "row", "at").join(near, ["row", "at"], "left").where("n > 1 or near").select(
         "h1", "h2", "near", F.struct("row", "at").alias("first")
     )

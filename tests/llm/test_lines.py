@@ -7,7 +7,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from leadwright.llm.lines import drop_repeated_lines, edits_within
+from leadwright.llm.lines import drop_repeated_lines, edits_within, long_code, short_code, with_keys
 
 
 def edited(rng, line, times, alphabet="abcdeé "):
@@ -100,3 +100,22 @@ def test_a_changed_word_and_numbered_lines(spark):
     rows += [(10 + i, f"Entry number {i} of the long list of all things that were found in the house") for i in range(50)]
     got = drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).where("n_removed = 0")
     assert sorted(r.doc_id for r in got.collect()) == [1, 3, 4, 10]
+
+
+def test_different_words_with_one_code_differ(spark):
+    words = spark.range(8000).select(F.concat(F.lit("w"), "id").alias("word"))
+    same = words.groupBy(long_code(F.col("word"), (1,))).agg(F.sort_array(F.collect_list("word")).alias("words")).where("size(words) > 1")
+    a, b = same.orderBy("words").first().words[:2]
+    start = "one two three four five six seven eight"
+    rows = [(1, f"{start} {a} nine"), (2, f"{start} {b} ten"), (3, f"{start} {a} eleven")]
+    got = drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r.doc_id: r.n_removed for r in got.collect()} == {1: 0, 2: 0, 3: 1}
+
+
+def test_keys_are_cut_in_compiled_code(spark):
+    """There are many keys to a line, so none may need a function that Spark interprets."""
+    lines = spark.createDataFrame([("a line " * 20,)], "line string").select(short_code(F.col("line"), (10, 30)).alias("short"))
+    keys = with_keys(lines.localCheckpoint().select("short.*"), (10, 30), 20)
+    plan = keys._jdf.queryExecution().executedPlan().toString()
+    assert "lambda" not in plan and all("*(" in step for step in plan.splitlines() if "Generate" in step or "Project" in step)
+    assert keys.count() > 0
